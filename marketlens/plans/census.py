@@ -22,29 +22,40 @@ TRADE_TOTALS = {"01": "Wholesale", "02": "Retail"}
 REGION_TRADES = {"I1": "Wholesale", "I2": "Retail"}
 
 
-def _store(spark, df: DataFrame, output: str | None) -> DataFrame:
-    if output is None:
-        return df
+def _store(spark, df: DataFrame, name: str, source, output: str | None) -> DataFrame:
+    from marketlens.session import stored_result_path
+
+    output = output or stored_result_path(spark, name, source)
     df.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
-def region_census_ingest(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+def region_census_rows(spark: SparkSession, source) -> DataFrame:
     """Rows of year, area, trade type, tabulation, unit and value from regional census responses."""
     e = sp.with_parsed_value(sp.value_entries(as_tables(spark, source).stat_payloads, sp.REGION_CENSUS))
     rows = e.where(F.col("value").isNotNull()).select(
         sp.time_year().alias("year"), F.col("area").alias("area_code"), F.col("cat01").alias("industry_code"),
         "tab", "unit", "value")
-    return _store(spark, rows, output)
+    return rows
 
 
-def industry_census_ingest(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+def region_census_ingest(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+    """Write the regional census table (replacing an earlier one) and return the stored table."""
+    return _store(spark, region_census_rows(spark, source), "region_census", source, output)
+
+
+def industry_census_rows(spark: SparkSession, source) -> DataFrame:
     """Industry census responses of several years stacked, labelled with the requested year."""
     e = sp.with_parsed_value(sp.value_entries(as_tables(spark, source).stat_payloads, sp.INDUSTRY_CENSUS))
     rows = e.where(F.col("value").isNotNull()).select(
         F.col("year_param").cast("int").alias("year"), F.col("area").alias("area_code"),
         F.col("cat01").alias("industry_code"), "tab", "value")
-    return _store(spark, rows, output)
+    return rows
+
+
+def industry_census_ingest(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+    """Write the stacked industry census table (replacing an earlier one) and return it."""
+    return _store(spark, industry_census_rows(spark, source), "industry_census", source, output)
 
 
 def stat_class_labels(spark: SparkSession, source) -> DataFrame:
@@ -55,7 +66,7 @@ def stat_class_labels(spark: SparkSession, source) -> DataFrame:
 def industry_sales_yoy(spark: SparkSession, source, year_from: int = 2021, year_to: int = 2023) -> DataFrame:
     """Annual sales of each retail industry group in two census years and the growth between them."""
     t = as_tables(spark, source)
-    rows = industry_census_ingest(spark, t).where(
+    rows = industry_census_rows(spark, t).where(
         (F.col("tab") == ANNUAL_SALES_TAB) & F.col("industry_code").isin(*RETAIL_GROUPS)
         & F.col("year").isin(year_from, year_to))
     per = rows.groupBy("industry_code").agg(
@@ -82,7 +93,7 @@ def industry_growth_extremes(spark: SparkSession, source, **kw) -> DataFrame:
 
 def wholesale_retail_totals(spark: SparkSession, source) -> DataFrame:
     """Total annual sales of wholesale and of retail trade per census year (source in thousands)."""
-    rows = industry_census_ingest(spark, source).where(
+    rows = industry_census_rows(spark, source).where(
         (F.col("tab") == ANNUAL_SALES_TAB) & F.col("industry_code").isin(*TRADE_TOTALS))
     trade = F.when(F.col("industry_code") == "01", "Wholesale").otherwise("Retail")
     per = rows.groupBy("year", "industry_code").agg(F.sum("value").alias("value"))
@@ -91,7 +102,7 @@ def wholesale_retail_totals(spark: SparkSession, source) -> DataFrame:
 
 
 def _regions(spark, source, year: int) -> DataFrame:
-    rows = region_census_ingest(spark, source).where(
+    rows = region_census_rows(spark, source).where(
         (F.col("year") == year) & (F.col("unit") == ESTABLISHMENTS_UNIT))
     code = F.col("area_code")
     prefix = F.substring(code, 1, 2)

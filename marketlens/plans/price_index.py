@@ -52,18 +52,23 @@ def series_rows(latest: DataFrame) -> DataFrame:
                          "year", "month", "value", F.col("response_id").alias("source_response_id"))
 
 
-def index_series_ingest(spark: SparkSession, source, output: str | None = None) -> DataFrame:
-    """Monthly series table from raw responses; with ``output`` it is written there (replaced)."""
+def index_series(spark: SparkSession, source) -> DataFrame:
+    """Monthly series rows from raw responses (lazy; see ``index_series_ingest`` for the stored table)."""
     payloads = as_tables(spark, source).stat_payloads
-    series = series_rows(latest_entries(index_entries(payloads))).drop("source_response_id")
-    if output is None:
-        return series
-    series.write.mode("overwrite").parquet(output)
+    return series_rows(latest_entries(index_entries(payloads))).drop("source_response_id")
+
+
+def index_series_ingest(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+    """Write the monthly series table (replacing an earlier one) and return the stored table."""
+    from marketlens.session import stored_result_path
+
+    output = output or stored_result_path(spark, "index_series", source)
+    index_series(spark, source).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
 def _index(spark, source) -> DataFrame:
-    return index_series_ingest(spark, source).where(F.col("tab") == INDEX_TAB)
+    return index_series(spark, source).where(F.col("tab") == INDEX_TAB)
 
 
 def index_item_coverage(spark: SparkSession, source) -> DataFrame:
