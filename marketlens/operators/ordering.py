@@ -4,7 +4,8 @@ A window ``ORDER BY`` without ``PARTITION BY`` moves every row into a single par
 ``with_global_position`` gives the same result (1-based position in a total order and
 running sums in that order) while keeping the work spread out:
 
-1. Count the rows. If they fit one bucket, a single window is used.
+1. Count the rows. If they fit one bucket (``rows_per_bucket``, two million by default), one
+   sorted window does the work.
 2. Otherwise sample the sort keys, pick ``B - 1`` boundary tuples on the driver (the sample
    is bounded by ``B * sample_per_bucket`` rows) and assign each row to a bucket with a
    binary-search ``CASE`` tree (plain comparisons, inside whole-stage codegen).
@@ -72,19 +73,24 @@ def with_global_position(df: DataFrame, order: OrderSpec, pos_col: str = "_pos",
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     keys = [c for c, _ in order]
     if buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0))
-    else:
-        fraction = min(1.0, sample_per_bucket * buckets / max(1, n))
-        sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()]
-        sample.sort(key=functools.cmp_to_key(lambda a, b: _compare(order, a, b)))
-        bounds: list[tuple] = []
-        for i in range(1, buckets):
-            if not sample:
-                break
-            cand = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-            if not bounds or _compare(order, bounds[-1], cand) < 0:
-                bounds.append(cand)
-        bucketed = df.withColumn("_bucket", _bucket_expr(order, bounds) if bounds else F.lit(0))
+        # Few enough rows for one sorted task: no boundaries, no offsets.
+        w = Window.orderBy(*_sort_exprs(order))
+        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = df.withColumn(pos_col, F.row_number().over(w).cast("long"))
+        for name, src in running.items():
+            out = out.withColumn(name, F.sum(src).over(frame))
+        return out
+    fraction = min(1.0, sample_per_bucket * buckets / max(1, n))
+    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()]
+    sample.sort(key=functools.cmp_to_key(lambda a, b: _compare(order, a, b)))
+    bounds: list[tuple] = []
+    for i in range(1, buckets):
+        if not sample:
+            break
+        cand = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
+        if not bounds or _compare(order, bounds[-1], cand) < 0:
+            bounds.append(cand)
+    bucketed = df.withColumn("_bucket", _bucket_expr(order, bounds) if bounds else F.lit(0))
 
     w = Window.partitionBy("_bucket").orderBy(*_sort_exprs(order))
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -110,23 +116,30 @@ def with_global_position(df: DataFrame, order: OrderSpec, pos_col: str = "_pos",
     return result.drop(*drop)
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], small_distinct: int = 100_000,
+                    **kw) -> list[float | None]:
     """Quantiles by linear interpolation between closest ranks (position ``p * (n - 1)``).
 
     Values are first reduced to (value, count) pairs, so a value shared by many rows costs
-    one row; the pairs are ordered with ``with_global_position`` and only the few rows that
-    hold the wanted positions reach the driver.
+    one row. Up to ``small_distinct`` pairs go through Spark's exact ``percentile`` with the
+    counts as frequencies; beyond that the pairs are ordered with ``with_global_position`` and
+    only the few rows that hold the wanted positions reach the driver.
     """
     counts = (df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
               .groupBy("_v").agg(F.count(F.lit(1)).alias("_cnt")))
     counts = counts.persist()
     try:
-        distinct = counts.count()
+        head = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("_cnt").alias("n")).first()
+        distinct, n = head["d"], head["n"]
         if distinct == 0:
             return [None for _ in probs]
+        if distinct <= small_distinct:
+            # Few distinct values: Spark's exact percentile over (value, count) pairs; its state
+            # holds one entry per distinct value, bounded here.
+            row = counts.agg(F.percentile(F.col("_v").cast("double"), list(probs), F.col("_cnt")).alias("q")).first()
+            return [float(v) for v in row["q"]]
         ordered = with_global_position(counts, [("_v", True)], running={"_cum": "_cnt"},
                                        total_rows=distinct, **kw)
-        n = ordered.agg(F.max("_cum")).first()[0]
         wanted = set()
         plan = []
         for p in probs:

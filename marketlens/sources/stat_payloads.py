@@ -27,10 +27,22 @@ CLASS_OBJ_SCHEMA = "array<struct<`@id`:string,`@name`:string,`CLASS`:string>>"
 CLASS_SCHEMA = "array<struct<`@code`:string,`@name`:string>>"
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread responses over all task slots before parsing when the input has fewer partitions.
+
+    A few large responses in one file would otherwise be parsed by one task; with many input
+    files (the large-data case) the input is already spread and nothing is shuffled."""
+    slots = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < slots:
+        return payloads.repartition(slots)
+    return payloads
+
+
 def value_entries(payloads: DataFrame, stats_data_id: str | None = None) -> DataFrame:
     """One row per VALUE entry with the response's metadata; ``raw_value`` is the text of ``$``."""
     if stats_data_id is not None:
         payloads = payloads.where(F.col("stats_data_id") == stats_data_id)
+    payloads = spread(payloads)
     arr = F.from_json(F.get_json_object("body", VALUE_PATH), VALUE_SCHEMA)
     rows = payloads.select("response_id", "stats_data_id", "area_param", "year_param", "fetched_at",
                            F.posexplode(arr).alias("pos", "e"))
@@ -56,7 +68,7 @@ def time_month(col="time"):
 def class_entries(payloads: DataFrame) -> DataFrame:
     """One row per (response, class, code) from CLASS_INF, both levels one-or-many."""
     objs = F.from_json(F.get_json_object("body", CLASS_PATH), CLASS_OBJ_SCHEMA)
-    level1 = payloads.select("response_id", "stats_data_id", "fetched_at", F.explode(objs).alias("o"))
+    level1 = spread(payloads).select("response_id", "stats_data_id", "fetched_at", F.explode(objs).alias("o"))
     level2 = level1.select(
         "response_id", "stats_data_id", "fetched_at", F.col("o.`@id`").alias("class_id"),
         F.col("o.`@name`").alias("class_name"),

@@ -30,12 +30,16 @@ def test_positions_and_running_sum_match_sorted_order(spark, rows, rows_per_buck
     assert (merged["cum"] == merged["cum_x"]).all()
 
 
-def test_exact_quantiles_match_numpy(spark, rows):
+@pytest.mark.parametrize("small_distinct", [0, 100_000])
+def test_exact_quantiles_match_numpy(spark, rows, small_distinct):
     df = spark.createDataFrame(rows, "id string, v double, w int")
     probs = [0.0, 0.2, 0.25, 0.5, 0.8, 1.0]
-    got = exact_quantiles(df, "v", probs, rows_per_bucket=2)
+    got = exact_quantiles(df, "v", probs, small_distinct=small_distinct, rows_per_bucket=2)
     want = pd.Series([r[1] for r in rows]).quantile(probs).tolist()
     assert got == pytest.approx(want)
+    ids = spark.createDataFrame([(float(i) * 0.37,) for i in range(1001)], "v double")
+    got = exact_quantiles(ids, "v", probs, small_distinct=small_distinct, rows_per_bucket=97)
+    assert got == pytest.approx(pd.Series([i * 0.37 for i in range(1001)]).quantile(probs).tolist())
 
 
 def test_equal_tile_matches_ntile(spark):
