@@ -63,11 +63,15 @@ def stat_class_labels(spark: SparkSession, source) -> DataFrame:
     return sp.class_labels(as_tables(spark, source).stat_payloads)
 
 
-def industry_sales_yoy(spark: SparkSession, source, year_from: int = 2021, year_to: int = 2023) -> DataFrame:
-    """Annual sales of each retail industry group in two census years and the growth between them."""
+def industry_sales_yoy(spark: SparkSession, source, year_from: int = 2021, year_to: int = 2023,
+                       tab: str = ANNUAL_SALES_TAB) -> DataFrame:
+    """A measure (default annual sales) of each retail industry group in two census years and its growth.
+
+    ``tab`` picks the measure: 101 establishments, 102 persons employed, 103 annual sales,
+    104 sales floor area."""
     t = as_tables(spark, source)
     rows = industry_census_rows(spark, t).where(
-        (F.col("tab") == ANNUAL_SALES_TAB) & F.col("industry_code").isin(*RETAIL_GROUPS)
+        (F.col("tab") == tab) & F.col("industry_code").isin(*RETAIL_GROUPS)
         & F.col("year").isin(year_from, year_to))
     per = rows.groupBy("industry_code").agg(
         F.avg(F.when(F.col("year") == year_from, F.col("value"))).alias("sales_from"),
@@ -101,9 +105,8 @@ def wholesale_retail_totals(spark: SparkSession, source) -> DataFrame:
                       round_even(F.col("value") / 1e9, 3).alias("value_tn"))
 
 
-def _regions(spark, source, year: int) -> DataFrame:
-    rows = region_census_rows(spark, source).where(
-        (F.col("year") == year) & (F.col("unit") == ESTABLISHMENTS_UNIT))
+def _regions(spark, source, year: int, unit: str = ESTABLISHMENTS_UNIT) -> DataFrame:
+    rows = region_census_rows(spark, source).where((F.col("year") == year) & (F.col("unit") == unit))
     code = F.col("area_code")
     prefix = F.substring(code, 1, 2)
     is_region = ((F.length(code) == 5) & code.endswith("000") & (code != "00000")
@@ -111,9 +114,10 @@ def _regions(spark, source, year: int) -> DataFrame:
     return rows.where(is_region)
 
 
-def region_ranking(spark: SparkSession, source, year: int = 2021) -> DataFrame:
-    """Regions ranked by wholesale-and-retail establishments, with share of the national total."""
-    per = (_regions(spark, source, year).where(F.col("industry_code") == "I")
+def region_ranking(spark: SparkSession, source, year: int = 2021, unit: str = ESTABLISHMENTS_UNIT) -> DataFrame:
+    """Regions ranked by wholesale-and-retail establishments (or another ``unit``, e.g. 'persons'),
+    with the share of the sum over all regions."""
+    per = (_regions(spark, source, year, unit).where(F.col("industry_code") == "I")
            .groupBy("area_code").agg(F.sum("value").alias("establishments")))
     desc = Window.orderBy(F.col("establishments").desc(), F.col("area_code"))
     asc = Window.orderBy(F.col("establishments").asc(), F.col("area_code"))
@@ -123,10 +127,11 @@ def region_ranking(spark: SparkSession, source, year: int = 2021) -> DataFrame:
                       pct("establishments", F.sum("establishments").over(Window.partitionBy())).alias("share_pct"))
 
 
-def region_trade_split(spark: SparkSession, source, year: int = 2021, top: int = 15) -> DataFrame:
-    """Wholesale against retail establishments for the ``top`` regions by establishments."""
-    best = region_ranking(spark, source, year).where(F.col("rank_desc") <= top).select("area_code")
-    rows = _regions(spark, source, year).where(F.col("industry_code").isin(*REGION_TRADES))
+def region_trade_split(spark: SparkSession, source, year: int = 2021, top: int = 15,
+                       unit: str = ESTABLISHMENTS_UNIT) -> DataFrame:
+    """Wholesale against retail establishments (or ``unit``) for the ``top`` regions of the ranking."""
+    best = region_ranking(spark, source, year, unit).where(F.col("rank_desc") <= top).select("area_code")
+    rows = _regions(spark, source, year, unit).where(F.col("industry_code").isin(*REGION_TRADES))
     trade = F.when(F.col("industry_code") == "I1", "Wholesale").otherwise("Retail")
     return (rows.join(best, "area_code", "left_semi").groupBy("area_code", trade.alias("trade"))
             .agg(F.sum("value").alias("establishments")))

@@ -155,13 +155,9 @@ def index_trend_forecast(spark: SparkSession, source, fit_from: dt.date = dt.dat
                                     & (F.col("date") >= F.lit(fit_from)))
     t = (F.row_number().over(Window.partitionBy("item_code", "area").orderBy("date")) - 1).cast("double")
     pts = s.select("date", "value", t.alias("t"))
-    fit = pts.agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("value").alias("sv"),
-                  F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("value")).alias("stv"),
-                  F.max("date").alias("last"))
-    slope = F.try_divide(F.col("n") * F.col("stv") - F.col("st") * F.col("sv"),
-                         F.col("n") * F.col("stt") - F.col("st") * F.col("st"))
-    line = fit.where(F.col("n") > 0).select("n", "last", slope.alias("slope"), "st", "sv")
-    line = line.withColumn("intercept", (F.col("sv") - F.col("slope") * F.col("st")) / F.col("n"))
+    line = pts.agg(F.count(F.lit(1)).alias("n"), F.regr_slope("value", "t").alias("slope"),
+                   F.regr_intercept("value", "t").alias("intercept"), F.max("date").alias("last"))
+    line = line.where(F.col("n") > 0)
     steps = line.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
     tt = F.col("n") - 1 + F.col("k")
     forecast = F.col("intercept") + F.col("slope") * tt
