@@ -34,7 +34,7 @@ MARKETPLACE_ANALYSES = {
     "seller_scorecard": sellers.seller_scorecard,
     "seller_ranking": sellers.seller_ranking,
     "seller_by_state": sellers.seller_by_state,
-    "delivery_facts": delivery.delivery_facts,
+    "delivery_facts": delivery.delivery_fact_rows,
     "delivery_kpis": delivery.delivery_kpis,
     "delivery_by_state": delivery.delivery_by_state,
     "delivery_monthly_sla": delivery.delivery_monthly_sla,

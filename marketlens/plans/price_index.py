@@ -19,7 +19,6 @@ from marketlens.sources.catalog import as_tables
 NATIONAL_AREA = "00000"
 ALL_ITEMS = "0001"
 INDEX_TAB = "1"
-SERIES_KEY = ["item_code", "area", "tab", "date"]
 
 # Fixed break dates of the economic periods used to colour the national history.
 PERIOD_BREAKS = [

@@ -73,7 +73,3 @@ def stored_result_path(spark: SparkSession, name: str, source) -> str:
     key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16] if folder else uuid.uuid4().hex[:16]
     return work_path(spark, "tables", f"{name}-{key}")
 
-
-def fresh_work_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared checkpoint folder for one run."""
-    return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
