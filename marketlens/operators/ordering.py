@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OrderSpec = Sequence[tuple[str, bool]]  # (column name, ascending)
+ROWS_PER_BUCKET_CONF = "marketlens.ordering.rowsPerBucket"
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
 def _sort_exprs(order: OrderSpec) -> list[Column]:
@@ -65,10 +67,15 @@ def _compare(order: OrderSpec, a: tuple, b: tuple) -> int:
 
 def with_global_position(df: DataFrame, order: OrderSpec, pos_col: str = "_pos",
                          running: dict[str, str] | None = None, total_rows: int | None = None,
-                         rows_per_bucket: int = 2_000_000, max_buckets: int = 4096,
+                         rows_per_bucket: int | None = None, max_buckets: int = 4096,
                          sample_per_bucket: int = 40, seed: int = 7) -> DataFrame:
-    """Add the 1-based global position in ``order`` and running sums (``{out: source}``)."""
+    """Add the 1-based global position in ``order`` and running sums (``{out: source}``).
+
+    ``rows_per_bucket`` defaults to the session setting ``marketlens.ordering.rowsPerBucket``
+    (two million when unset)."""
     running = dict(running or {})
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     n = df.count() if total_rows is None else total_rows
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     keys = [c for c, _ in order]
