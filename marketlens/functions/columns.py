@@ -61,6 +61,13 @@ def right_closed_tier(value, tiers: Sequence[tuple[float, float, str]]) -> Colum
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def exact_mean(c) -> Column:
+    """Mean of a decimal column as double: the decimal sum is exact, so the result does not
+    depend on the order rows are added in (unlike a double average)."""
+    c = col(c)
+    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+
+
 def as_double(c) -> Column:
     return col(c).cast("double")
 
