@@ -9,12 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job of this library expects on a cluster: adaptive execution (runtime
-# partition coalescing and skew-join splitting), a size-checked automatic broadcast
-# and timestamps without time zone for the exported tables.
+# partition coalescing and skew-join splitting), scan and shuffle partitions of a size an
+# executor core handles in memory, a size-checked automatic broadcast and UTC sessions.
+# On a large cluster also raise spark.sql.shuffle.partitions (the initial count that
+# adaptive execution coalesces) to a few times the number of executor cores.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
