@@ -73,7 +73,9 @@ def stored_result_path(spark: SparkSession, name: str, source) -> str:
     """Default location of a stored result of ``name`` computed from ``source``."""
     import hashlib
 
+    from marketlens.sources.fs import canonical
+
     folder = getattr(source, "folder", None) if not isinstance(source, str) else source
-    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16] if folder else uuid.uuid4().hex[:16]
+    key = hashlib.sha1(canonical(folder).encode()).hexdigest()[:16] if folder else uuid.uuid4().hex[:16]
     return work_path(spark, "tables", f"{name}-{key}")
 

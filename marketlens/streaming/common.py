@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: file stream sources, progress folders, file-system helpers."""
+"""Shared pieces of the streaming jobs: file stream sources and progress folders."""
 
 from __future__ import annotations
 
@@ -8,32 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.catalog import Tables, as_tables
+from marketlens.sources.fs import canonical, is_dir
 from marketlens.sources.schemas import SCHEMAS
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def child_dirs(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def read_table_stream(spark: SparkSession, source, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A table read as a file stream with its fixed schema, oldest files first.
 
@@ -53,5 +31,5 @@ def job_folder(spark: SparkSession, job: str, source) -> str:
     from marketlens.session import work_path
 
     t = as_tables(spark, source)
-    key = hashlib.sha1(os.path.abspath(t.folder or "frames").encode()).hexdigest()[:16]
+    key = hashlib.sha1(canonical(t.folder or "frames").encode()).hexdigest()[:16]
     return work_path(spark, "streams", f"{job}-{key}")

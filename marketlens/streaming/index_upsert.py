@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from marketlens.plans.price_index import index_entries, series_rows
 from marketlens.sources import stat_payloads as sp
 from marketlens.sources.catalog import as_tables
-from marketlens.streaming.common import child_dirs, exists, job_folder, read_table_stream
+from marketlens.sources.fs import child_dirs, exists
+from marketlens.streaming.common import job_folder, read_table_stream
 
 KEY = ["item_code", "area", "tab", "year", "month"]
 KEPT = ["raw_value", "response_id", "fetched_at", "pos"]
