@@ -177,3 +177,51 @@ SELECT area_code, establishments,
        establishments * 100.0 / sum(establishments) OVER () AS share_pct
 FROM r
 """
+
+STAT_CLASS_LABELS_SQL = """
+WITH p AS (SELECT response_id, stats_data_id, fetched_at,
+                  json_extract(body, '$.GET_STATS_DATA.STATISTICAL_DATA.CLASS_INF.CLASS_OBJ') AS v FROM stat_payloads),
+o AS (SELECT response_id, stats_data_id, fetched_at,
+             unnest(CASE WHEN json_type(v) = 'ARRAY' THEN json_extract(v, '$[*]') WHEN v IS NULL THEN [] ELSE [v] END) AS o
+      FROM p),
+c AS (SELECT response_id, stats_data_id, fetched_at, o->>'@id' AS class_id, o->>'@name' AS class_name,
+             json_extract(o, '$.CLASS') AS cl FROM o),
+e AS (SELECT response_id, stats_data_id, fetched_at, class_id, class_name,
+             unnest(CASE WHEN json_type(cl) = 'ARRAY' THEN json_extract(cl, '$[*]') WHEN cl IS NULL THEN [] ELSE [cl] END) AS x
+      FROM c)
+SELECT stats_data_id, class_id, arg_max(class_name, (fetched_at, response_id)) AS class_name, x->>'@code' AS code,
+       arg_max(x->>'@name', (fetched_at, response_id)) AS code_name
+FROM e GROUP BY stats_data_id, class_id, x->>'@code'
+"""
+
+INDUSTRY_SALES_YOY_SQL = f"""
+WITH i AS ({INDUSTRY_CENSUS_INGEST_SQL}),
+l AS (SELECT code, code_name FROM ({STAT_CLASS_LABELS_SQL}) WHERE stats_data_id = '0009903003' AND class_id = 'cat01'),
+a AS (SELECT industry_code, avg(value) FILTER (WHERE year = 2021) AS sales_from, avg(value) FILTER (WHERE year = 2023) AS sales_to
+      FROM i WHERE tab = '103' AND year IN (2021, 2023)
+        AND industry_code IN ('0201','0202','0203','0204','0205','0206','0207','0208','0209','0210','0211','0212','0213')
+      GROUP BY industry_code)
+SELECT a.industry_code, l.code_name AS industry_name, sales_from, sales_to,
+       round_even((sales_to - sales_from) * 100.0 / nullif(sales_from, 0), 2) AS yoy_growth_pct
+FROM a LEFT JOIN l ON l.code = a.industry_code
+"""
+
+INDUSTRY_GROWTH_EXTREMES_SQL = f"""
+WITH g AS (SELECT * FROM ({INDUSTRY_SALES_YOY_SQL}) WHERE yoy_growth_pct IS NOT NULL)
+SELECT * FROM (SELECT 'fastest' AS extreme, industry_code, industry_name, yoy_growth_pct FROM g
+               ORDER BY yoy_growth_pct DESC, industry_code LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'slowest', industry_code, industry_name, yoy_growth_pct FROM g
+               ORDER BY yoy_growth_pct, industry_code LIMIT 1)
+"""
+
+REGION_TRADE_SPLIT_SQL = f"""
+WITH r AS (SELECT * FROM ({REGION_CENSUS_INGEST_SQL})
+           WHERE year = 2021 AND unit = 'number of establishments'
+             AND length(area_code) = 5 AND ends_with(area_code, '000') AND area_code <> '00000'
+             AND regexp_matches(substr(area_code, 1, 2), '^[0-9]{{2}}$') AND substr(area_code, 1, 2)::INT BETWEEN 1 AND 47),
+top AS (SELECT area_code FROM ({REGION_RANKING_SQL}) WHERE rank_desc <= 15)
+SELECT area_code, CASE WHEN industry_code = 'I1' THEN 'Wholesale' ELSE 'Retail' END AS trade, sum(value) AS establishments
+FROM r WHERE industry_code IN ('I1', 'I2') AND area_code IN (SELECT area_code FROM top)
+GROUP BY 1, 2
+"""

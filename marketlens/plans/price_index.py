@@ -230,3 +230,20 @@ SELECT (last + to_months(k::INT))::DATE AS date, (n - 1 + k)::INT AS t, intercep
        intercept + slope * (n - 1 + k) - 0.8 AS lower, intercept + slope * (n - 1 + k) + 0.8 AS upper, slope, intercept
 FROM f, range(1, 7) r(k) WHERE n > 0
 """
+
+INDEX_ITEM_COVERAGE_SQL = f"""
+WITH s AS (SELECT * FROM ({INDEX_SERIES_INGEST_SQL}) WHERE tab = '1'),
+p AS (SELECT response_id, fetched_at, json_extract(body, '$.GET_STATS_DATA.STATISTICAL_DATA.CLASS_INF.CLASS_OBJ') AS v
+      FROM stat_payloads WHERE stats_data_id = '0009901001'),
+o AS (SELECT response_id, fetched_at,
+             unnest(CASE WHEN json_type(v) = 'ARRAY' THEN json_extract(v, '$[*]') WHEN v IS NULL THEN [] ELSE [v] END) AS o
+      FROM p),
+c AS (SELECT response_id, fetched_at, json_extract(o, '$.CLASS') AS cl FROM o WHERE o->>'@id' = 'cat01'),
+e AS (SELECT response_id, fetched_at,
+             unnest(CASE WHEN json_type(cl) = 'ARRAY' THEN json_extract(cl, '$[*]') WHEN cl IS NULL THEN [] ELSE [cl] END) AS x
+      FROM c),
+l AS (SELECT x->>'@code' AS code, arg_max(x->>'@name', (fetched_at, response_id)) AS item_name FROM e GROUP BY 1)
+SELECT s.item_code, s.area, l.item_name, count(*)::BIGINT AS months, min(s.date) AS first_date, max(s.date) AS last_date,
+       avg(s.value) AS mean_value
+FROM s LEFT JOIN l ON l.code = s.item_code GROUP BY s.item_code, s.area, l.item_name
+"""

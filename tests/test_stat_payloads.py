@@ -19,6 +19,11 @@ CASES = [
     (census.industry_census_ingest, census.INDUSTRY_CENSUS_INGEST_SQL),
     (census.wholesale_retail_totals, census.WHOLESALE_RETAIL_TOTALS_SQL),
     (census.region_ranking, census.REGION_RANKING_SQL),
+    (census.stat_class_labels, census.STAT_CLASS_LABELS_SQL),
+    (census.industry_sales_yoy, census.INDUSTRY_SALES_YOY_SQL),
+    (census.industry_growth_extremes, census.INDUSTRY_GROWTH_EXTREMES_SQL),
+    (census.region_trade_split, census.REGION_TRADE_SPLIT_SQL),
+    (price_index.index_item_coverage, price_index.INDEX_ITEM_COVERAGE_SQL),
 ]
 
 
