@@ -123,45 +123,61 @@ def with_global_position(df: DataFrame, order: OrderSpec, pos_col: str = "_pos",
     return result.drop(*drop)
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], small_distinct: int = 100_000,
-                    **kw) -> list[float | None]:
-    """Quantiles by linear interpolation between closest ranks (position ``p * (n - 1)``).
-
-    Values are first reduced to (value, count) pairs, so a value shared by many rows costs
-    one row. Up to ``small_distinct`` pairs go through Spark's exact ``percentile`` with the
-    counts as frequencies; beyond that the pairs are ordered with ``with_global_position`` and
-    only the few rows that hold the wanted positions reach the driver.
-    """
-    counts = (df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_cnt")))
-    counts = counts.persist()
+def exact_quantiles_many(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                         small_distinct: int = 100_000, **kw) -> dict[str, list[float | None]]:
+    """Quantiles of several columns by linear interpolation between closest ranks (``p * (n - 1)``).
+
+    The columns are stacked into (measure, value) rows and handled by ``grouped_quantiles``."""
+    stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in columns)
+    long = df.selectExpr(f"stack({len(columns)}, {stack}) as (_m, _v)")
+    found = grouped_quantiles(long, "_m", "_v", probs, small_distinct, **kw)
+    return {c: found.get(c, [None for _ in probs]) for c in columns}
+
+
+def grouped_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float],
+                      small_distinct: int = 100_000, **kw) -> dict:
+    """Exact quantiles of ``value`` per ``group`` (linear interpolation between closest ranks).
+
+    Rows are reduced to (group, value, count) pairs, so a value shared by many rows costs one
+    row. Groups with at most ``small_distinct`` pairs are answered together by Spark's exact
+    ``percentile`` with the counts as frequencies (its state holds one entry per pair); larger
+    groups are ordered with ``with_global_position`` and only the rows holding the wanted
+    positions reach the driver. Groups without values are absent from the result."""
+    pairs = (long.select(F.col(group).alias("_m"), F.col(value).cast("double").alias("_v"))
+             .where(F.col("_v").isNotNull() & F.col("_m").isNotNull())
+             .groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_cnt"))).persist()
     try:
-        head = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("_cnt").alias("n")).first()
-        distinct, n = head["d"], head["n"]
-        if distinct == 0:
-            return [None for _ in probs]
-        if distinct <= small_distinct:
-            # Few distinct values: Spark's exact percentile over (value, count) pairs; its state
-            # holds one entry per distinct value, bounded here.
-            row = counts.agg(F.percentile(F.col("_v").cast("double"), list(probs), F.col("_cnt")).alias("q")).first()
-            return [float(v) for v in row["q"]]
-        ordered = with_global_position(counts, [("_v", True)], running={"_cum": "_cnt"},
-                                       total_rows=distinct, **kw)
-        wanted = set()
-        plan = []
-        for p in probs:
-            h = p * (n - 1)
-            lo = math.floor(h)
-            hi = min(lo + 1, n - 1)
-            wanted.update((lo + 1, hi + 1))
-            plan.append((lo + 1, hi + 1, h - lo))
-        cond = None
-        for k in wanted:
-            c = (F.col("_cum") - F.col("_cnt") < k) & (F.col("_cum") >= k)
-            cond = c if cond is None else cond | c
-        rows = ordered.where(cond).select("_v", "_cnt", "_cum").collect()
+        sizes = {r["_m"]: (r["d"], r["n"]) for r in
+                 pairs.groupBy("_m").agg(F.count(F.lit(1)).alias("d"), F.sum("_cnt").alias("n")).collect()}
+        small = [g for g, (d, _) in sizes.items() if d <= small_distinct]
+        out: dict = {}
+        if small:
+            rows = (pairs.where(F.col("_m").isin(small)).groupBy("_m")
+                    .agg(F.percentile("_v", list(probs), F.col("_cnt")).alias("q")).collect())
+            out.update({r["_m"]: [float(v) for v in r["q"]] for r in rows})
+        for g, (d, n) in sizes.items():
+            if g not in out:
+                out[g] = _ordered_quantiles(pairs.where(F.col("_m") == g).select("_v", "_cnt"), d, n, probs, **kw)
     finally:
-        counts.unpersist()
+        pairs.unpersist()
+    return out
+
+
+def _ordered_quantiles(counts: DataFrame, distinct: int, n: int, probs: Sequence[float], **kw) -> list[float]:
+    ordered = with_global_position(counts, [("_v", True)], running={"_cum": "_cnt"}, total_rows=distinct, **kw)
+    wanted = set()
+    plan = []
+    for p in probs:
+        h = p * (n - 1)
+        lo = math.floor(h)
+        hi = min(lo + 1, n - 1)
+        wanted.update((lo + 1, hi + 1))
+        plan.append((lo + 1, hi + 1, h - lo))
+    cond = None
+    for k in wanted:
+        c = (F.col("_cum") - F.col("_cnt") < k) & (F.col("_cum") >= k)
+        cond = c if cond is None else cond | c
+    rows = ordered.where(cond).select("_v", "_cnt", "_cum").collect()
 
     def value_at(k: int) -> float:
         for r in rows:
@@ -176,6 +192,12 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], small_di
     return out
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], small_distinct: int = 100_000,
+                    **kw) -> list[float | None]:
+    """Exact quantiles of one column (see ``exact_quantiles_many``)."""
+    return exact_quantiles_many(df, [column], probs, small_distinct, **kw)[column]
+
+
 def equal_tile(pos: Column, n: Column | int, tiles: int = 5) -> Column:
     """Tile number (1..tiles) of a 1-based position among n rows, as SQL ``NTILE`` assigns it:
     the first ``n mod tiles`` tiles hold one row more than the others."""
