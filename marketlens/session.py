@@ -39,23 +39,25 @@ def build_session(master: str = "local[*]", app_name: str = "marketlens",
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Only a local session without it gets a
-    fresh private folder (as tests do); a cluster session without it is an error,
+    The setting is read from the session. Only a local session without it gets a private
+    folder (one per application, as in tests); a cluster session without it is an error,
     because a machine-local folder is not reachable from other executors.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        root = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+            root = tempfile.mkdtemp(prefix="marketlens-")
+            _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
