@@ -25,11 +25,13 @@ def read_table_stream(spark: SparkSession, source, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def job_folder(spark: SparkSession, job: str, source) -> str:
+def job_folder(spark: SparkSession, job: str, source, layout: int = 1) -> str:
     """Stable folder of a streaming job for one source: progress and results live here, so a
-    rerun resumes from the saved progress instead of starting over."""
+    rerun resumes from the saved progress instead of starting over. ``layout`` names the
+    version of the job's state and result layout; a new layout starts a new folder instead of
+    resuming from state it cannot read."""
     from marketlens.session import work_path
 
     t = as_tables(spark, source)
     key = hashlib.sha1(canonical(t.folder or "frames").encode()).hexdigest()[:16]
-    return work_path(spark, "streams", f"{job}-{key}")
+    return work_path(spark, "streams", f"{job}-v{layout}-{key}")
