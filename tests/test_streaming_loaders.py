@@ -153,3 +153,15 @@ def test_csv_export_round_trip(spark, sf001, scratch):
         header = open(sorted(p for p in (os.path.join(out, name, f) for f in os.listdir(os.path.join(out, name)))
                              if p.endswith(".csv"))[0]).readline()
         assert header.startswith(analysis(name)(spark, sf001).columns[0])
+
+
+def test_preview_and_describe_table(spark, sf001):
+    assert profile.table_preview(spark, sf001, "market_orders").count() == 3
+    stats = {r.measure: r for r in profile.describe_table(spark, sf001, "order_payments").collect()}
+    assert set(stats) == {"payment_sequential", "payment_installments", "payment_value"}
+    import duckdb
+
+    n, mean, q50 = duckdb.sql(f"""SELECT count(payment_value), avg(payment_value::DOUBLE),
+        quantile_cont(payment_value::DOUBLE, 0.5) FROM read_parquet('{table_path(sf001, "order_payments")}')""").fetchall()[0]
+    assert stats["payment_value"].n == n
+    assert stats["payment_value"].mean == pytest.approx(mean) and stats["payment_value"].median == pytest.approx(q50)
