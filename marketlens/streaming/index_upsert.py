@@ -77,3 +77,21 @@ def index_series_upsert(spark: SparkSession, source, folder: str | None = None,
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
     return current_series(spark, folder)
+
+
+INDEX_SERIES_UPSERT_SQL = """
+WITH p AS (SELECT response_id, fetched_at, json_extract(body, '$.GET_STATS_DATA.STATISTICAL_DATA.DATA_INF.VALUE') AS v
+           FROM stat_payloads WHERE stats_data_id = '0009901001'),
+e AS (SELECT response_id, fetched_at,
+             unnest(CASE WHEN json_type(v) = 'ARRAY' THEN json_extract(v, '$[*]') WHEN v IS NULL THEN [] ELSE [v] END) AS x
+      FROM p),
+f AS (SELECT response_id, fetched_at, x->>'@cat01' AS item_code, x->>'@area' AS area, x->>'@tab' AS tab,
+             TRY_CAST(substr(x->>'@time', 1, 4) AS INT) AS year, TRY_CAST(substr(x->>'@time', 7, 2) AS INT) AS month,
+             x->>'$."$"' AS raw FROM e),
+l AS (SELECT item_code, area, tab, year, month, arg_max(raw, (fetched_at, response_id)) AS raw,
+             arg_max(response_id, (fetched_at, response_id)) AS source_response_id
+      FROM f WHERE month BETWEEN 1 AND 12 GROUP BY ALL)
+SELECT item_code, area, tab, make_date(year, month, 1) AS date, year, month, TRY_CAST(trim(raw) AS DOUBLE) AS value,
+       source_response_id
+FROM l WHERE regexp_matches(raw, '^\\s*[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?\\s*$')
+"""

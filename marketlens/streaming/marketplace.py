@@ -79,3 +79,30 @@ def invoice_stream_clean_append(spark: SparkSession, source, folder: str | None
              .start(output))
     query.awaitTermination()
     return spark.read.parquet(output)
+
+
+ORDERS_STREAM_REVENUE_MONTHLY_SQL = """
+SELECT date_trunc('month', o.order_purchase_timestamp)::DATE AS month, count(DISTINCT o.order_id)::BIGINT AS orders,
+       sum(p.payment_value)::DOUBLE AS revenue, avg(p.payment_value)::DOUBLE AS aov
+FROM market_orders o JOIN order_payments p ON o.order_id = p.order_id
+WHERE o.order_status = 'delivered' GROUP BY 1
+"""
+
+DELIVERY_STREAM_DAILY_SQL = """
+SELECT order_delivered_customer_date::DATE AS delivery_day, count(*)::BIGINT AS delivered_orders,
+       count(*) FILTER (WHERE order_delivered_customer_date::DATE <= order_estimated_delivery_date::DATE)::BIGINT
+         AS on_time_orders,
+       count(*) FILTER (WHERE order_delivered_customer_date::DATE <= order_estimated_delivery_date::DATE) * 100.0
+         / count(*) AS on_time_pct
+FROM market_orders
+WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+  AND order_estimated_delivery_date IS NOT NULL
+GROUP BY 1
+"""
+
+INVOICE_STREAM_CLEAN_APPEND_SQL = """
+SELECT * FROM invoice_lines
+WHERE NOT starts_with(invoice, 'C') AND country = 'United Kingdom' AND quantity > 0 AND price > 0
+  AND customer_code IS NOT NULL AND description IS NOT NULL
+  AND stock_code NOT IN ('POST', 'DOT', 'M', 'BANK CHARGES', 'PADS', 'D', 'C2')
+"""

@@ -165,3 +165,23 @@ def test_preview_and_describe_table(spark, sf001):
         quantile_cont(payment_value::DOUBLE, 0.5) FROM read_parquet('{table_path(sf001, "order_payments")}')""").fetchall()[0]
     assert stats["payment_value"].n == n
     assert stats["payment_value"].mean == pytest.approx(mean) and stats["payment_value"].median == pytest.approx(q50)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_streams_and_loaders_match_sql(spark, request, which, scratch):
+    from tests.conftest import assert_same_rows
+
+    folder = request.getfixturevalue(which)
+    job = os.path.join(scratch, "job")
+    assert_same_rows(marketplace.orders_stream_revenue_monthly(spark, folder, folder=job + "1"), folder,
+                     marketplace.ORDERS_STREAM_REVENUE_MONTHLY_SQL)
+    assert_same_rows(marketplace.delivery_stream_daily(spark, folder, folder=job + "2"), folder,
+                     marketplace.DELIVERY_STREAM_DAILY_SQL)
+    assert_same_rows(marketplace.invoice_stream_clean_append(spark, folder, folder=job + "3"), folder,
+                     marketplace.INVOICE_STREAM_CLEAN_APPEND_SQL)
+    assert_same_rows(index_upsert.index_series_upsert(spark, folder, folder=job + "4"), folder,
+                     index_upsert.INDEX_SERIES_UPSERT_SQL)
+    assert_same_rows(loaders.load_invoice_lines(spark, folder, output=os.path.join(scratch, "inv")), folder,
+                     loaders.LOAD_INVOICE_LINES_SQL)
+    assert_same_rows(loaders.load_marketplace_tables(spark, folder, output=os.path.join(scratch, "tables")), folder,
+                     loaders.LOAD_MARKETPLACE_TABLES_SQL)
