@@ -185,3 +185,11 @@ def test_streams_and_loaders_match_sql(spark, request, which, scratch):
                      loaders.LOAD_INVOICE_LINES_SQL)
     assert_same_rows(loaders.load_marketplace_tables(spark, folder, output=os.path.join(scratch, "tables")), folder,
                      loaders.LOAD_MARKETPLACE_TABLES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_table_profile_matches_sql(spark, request, which):
+    from tests.conftest import assert_same_rows
+
+    folder = request.getfixturevalue(which)
+    assert_same_rows(profile.table_profile(spark, folder), folder, profile.TABLE_PROFILE_SQL)
