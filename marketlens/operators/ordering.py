@@ -209,12 +209,14 @@ def equal_tile(pos: Column, n: Column | int, tiles: int = 5) -> Column:
         r + F.ceil((pos - big) / F.when(q == 0, F.lit(1)).otherwise(q))).cast("int")
 
 
-def average_rank(df: DataFrame, value: str, ascending: bool, id_col: str, out: str = "rank") -> DataFrame:
+def average_rank(df: DataFrame, value: str, ascending: bool, id_col: str, out: str = "rank",
+                 present_rows: int | None = None) -> DataFrame:
     """Average-method rank truncated to an integer (ties share the mean of their positions).
 
-    Rows with a null value get a null rank."""
+    Rows with a null value get a null rank; ``present_rows`` (rows with a value) saves a count."""
     present = df.where(F.col(value).isNotNull())
-    ordered = with_global_position(present.select(id_col, value), [(value, ascending), (id_col, True)])
+    ordered = with_global_position(present.select(id_col, value), [(value, ascending), (id_col, True)],
+                                   total_rows=present_rows)
     per_value = ordered.groupBy(value).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_ties"))
     ranks = per_value.select(value, F.floor(F.col("_first") + (F.col("_ties") - 1) / 2).cast("int").alias(out))
