@@ -205,3 +205,77 @@ def test_region_rule_drops_odd_codes(spark):
     assert (rows["01000"].rank_desc, rows["01000"].rank_asc, rows["01000"].share_pct) == (1, 2, 75.0)
     split = {(r.area_code, r.trade): r.establishments for r in census.region_trade_split(spark, t).collect()}
     assert split == {("13000", "Wholesale"): 4.0}
+
+
+def test_basket_cleaning_rules_and_sets(spark):
+    from marketlens.plans import basket
+
+    d = dt.datetime(2022, 5, 1, 10, 0)
+    lines = [
+        ("1001", "85123A", "HEART", 2, d, 2.5, "u1", "United Kingdom"),
+        ("1001", "85123A", "HEART", 1, d, 2.5, "u1", "United Kingdom"),      # same item twice on an invoice
+        ("1001", "22423", "CAKE STAND", 1, d, 9.0, "u1", "United Kingdom"),
+        ("1001", "POST", "POSTAGE", 1, d, 18.0, "u1", "United Kingdom"),    # service code
+        ("C1002", "85123A", "HEART", -1, d, 2.5, "u1", "United Kingdom"),   # cancellation
+        ("1003", "85123A", "HEART", 3, d, 2.5, "u2", "France"),             # other country
+        ("1004", "85123A", "HEART", 0, d, 2.5, "u2", "United Kingdom"),     # no quantity
+        ("1005", "85123A", "HEART", 2, d, 0.0, "u2", "United Kingdom"),     # free line
+        ("1006", "85123A", None, 2, d, 2.5, "u2", "United Kingdom"),        # no description
+        ("1007", "85123A", "HEART", 2, d, 2.5, None, "United Kingdom"),     # anonymous
+        ("1008", "85123A", "HEART ", 2, d, 2.5, "u3", "United Kingdom"),    # trailing blank: another product
+        ("1008", "22423", "CAKE STAND", 1, d, 9.0, "u3", "United Kingdom"),
+        ("1008", "21232", "MUG", 1, d, 1.5, "u3", "United Kingdom"),
+    ]
+    t = frames(spark, invoice_lines=lines)
+    kept = sorted((r.invoice, r.description) for r in basket.basket_clean_lines(spark, t).collect())
+    assert kept == [("1001", "CAKE STAND"), ("1001", "HEART"), ("1001", "HEART"), ("1008", "CAKE STAND"),
+                    ("1008", "HEART "), ("1008", "MUG")]
+    top = [(r.rank, r.description, r.total_quantity) for r in basket.basket_top_products(spark, t).collect()]
+    assert sorted(top) == [(1, "HEART", 3), (2, "CAKE STAND", 2), (3, "HEART ", 2), (4, "MUG", 1)]
+    sets = {r.invoice: r.items for r in basket.basket_sets(spark, t).collect()}
+    assert sets == {"1001": ["CAKE STAND", "HEART"], "1008": ["CAKE STAND", "HEART ", "MUG"]}
+    found = {tuple(r.items): r.support for r in basket.basket_itemsets(spark, t, min_support=0.5).collect()}
+    assert found[("CAKE STAND",)] == 1.0 and found[("CAKE STAND", "HEART ", "MUG")] == 0.5
+
+
+def test_clv_summary_daily_sums_and_zero_payments(spark):
+    from marketlens.plans import clv
+
+    t = frames(
+        spark,
+        market_orders=[order("o1", "c1", "delivered", ts(2023, 1, 5, 9)), order("o2", "c2", "delivered", ts(2023, 1, 5, 18)),
+                       order("o3", "c3", "delivered", ts(2023, 1, 25)), order("o4", "c4", "delivered", ts(2023, 2, 4)),
+                       order("o5", "c5", "delivered", ts(2023, 1, 10))],
+        order_buyers=[("c1", "p1", "01000", "x", "AA"), ("c2", "p1", "01000", "x", "AA"), ("c3", "p1", "01000", "x", "AA"),
+                      ("c4", "p2", "01000", "x", "AA"), ("c5", "p3", "01000", "x", "AA")],
+        order_payments=[("o1", 1, "boleto", 1, D("10.00")), ("o2", 1, "boleto", 1, D("5.00")),
+                        ("o3", 1, "voucher", 1, D("0.00")), ("o3", 2, "boleto", 1, D("30.00")),
+                        ("o4", 1, "boleto", 1, D("40.00")), ("o5", 1, "voucher", 1, D("0.00"))])
+    rows = {r.customer_unique_id: r for r in clv.clv_transaction_summary(spark, t).collect()}
+    # p1: two orders on Jan 5 make one day; the zero payment is no transaction; last day overall is Feb 4
+    assert (rows["p1"].frequency, rows["p1"].recency, rows["p1"].t_age, rows["p1"].monetary_value) == (1, 20, 30, 30.0)
+    assert (rows["p2"].frequency, rows["p2"].t_age, rows["p2"].monetary_value) == (0, 0, 0.0)
+    assert "p3" not in rows
+
+
+def test_seller_cutoff_constant_metric_and_ties(spark):
+    from marketlens.plans import sellers
+
+    orders, items, reviews = [], [], []
+    for seller, n in (("s19", 19), ("s20a", 20), ("s20b", 20)):
+        for i in range(n):
+            oid = f"{seller}-{i}"
+            orders.append(order(oid, f"c{oid}", "delivered", ts(2023, 3), ts(2023, 3, 15), dt.datetime(2023, 3, 20)))
+            items.append((oid, 1, f"p{i % 2}", seller, T0, D("10.00"), D("1.00")))
+            reviews.append((f"r{oid}", oid, 5, None, None, T0, T0))
+    orders.append(order("late", "cl", "delivered", ts(2023, 3)))  # undelivered line stays in the on-time denominator
+    items.append(("late", 1, "p0", "s20b", T0, D("10.00"), D("1.00")))
+    t = frames(spark, market_orders=orders, order_items=items, order_reviews=reviews,
+               market_sellers=[(s, "01000", "x", "AA") for s in ("s19", "s20a", "s20b")])
+    card = {r.seller_id: r for r in sellers.seller_scorecard(spark, t).collect()}
+    assert set(card) == {"s20a", "s20b"}
+    assert card["s20b"].on_time_pct == pytest.approx(20 * 100 / 21) and card["s20b"].review_count == 20
+    ranking = {r.seller_id: r for r in sellers.seller_ranking(spark, t).collect()}
+    # equal review scores scale to 0 for both; s20b has more revenue and orders but is less punctual
+    assert ranking["s20a"].s_review == 0.0 and ranking["s20b"].s_review == 0.0
+    assert sorted(r.rank for r in ranking.values()) == [1, 2]
