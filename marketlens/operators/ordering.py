@@ -124,18 +124,20 @@ def with_global_position(df: DataFrame, order: OrderSpec, pos_col: str = "_pos",
 
 
 def exact_quantiles_many(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                         small_distinct: int = 100_000, **kw) -> dict[str, list[float | None]]:
+                         small_distinct: int = 100_000, counts: dict | None = None,
+                         **kw) -> dict[str, list[float | None]]:
     """Quantiles of several columns by linear interpolation between closest ranks (``p * (n - 1)``).
 
-    The columns are stacked into (measure, value) rows and handled by ``grouped_quantiles``."""
+    The columns are stacked into (measure, value) rows and handled by ``grouped_quantiles``;
+    ``counts``, when given, receives the number of non-null values per column."""
     stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in columns)
     long = df.selectExpr(f"stack({len(columns)}, {stack}) as (_m, _v)")
-    found = grouped_quantiles(long, "_m", "_v", probs, small_distinct, **kw)
+    found = grouped_quantiles(long, "_m", "_v", probs, small_distinct, counts=counts, **kw)
     return {c: found.get(c, [None for _ in probs]) for c in columns}
 
 
 def grouped_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float],
-                      small_distinct: int = 100_000, **kw) -> dict:
+                      small_distinct: int = 100_000, counts: dict | None = None, **kw) -> dict:
     """Exact quantiles of ``value`` per ``group`` (linear interpolation between closest ranks).
 
     Rows are reduced to (group, value, count) pairs, so a value shared by many rows costs one
@@ -149,6 +151,8 @@ def grouped_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[f
     try:
         sizes = {r["_m"]: (r["d"], r["n"]) for r in
                  pairs.groupBy("_m").agg(F.count(F.lit(1)).alias("d"), F.sum("_cnt").alias("n")).collect()}
+        if counts is not None:
+            counts.update({g: n for g, (_, n) in sizes.items()})
         small = [g for g, (d, _) in sizes.items() if d <= small_distinct]
         out: dict = {}
         if small:

@@ -279,3 +279,10 @@ def test_seller_cutoff_constant_metric_and_ties(spark):
     # equal review scores scale to 0 for both; s20b has more revenue and orders but is less punctual
     assert ranking["s20a"].s_review == 0.0 and ranking["s20b"].s_review == 0.0
     assert sorted(r.rank for r in ranking.values()) == [1, 2]
+
+
+def test_rfm_without_delivered_orders_is_empty(spark):
+    t = frames(spark, market_orders=[order("o1", "c1", "canceled", ts(2023, 1))],
+               order_buyers=[("c1", "p1", "01000", "x", "AA")], order_payments=[("o1", 1, "boleto", 1, D("5.00"))])
+    scores = rfm.rfm_scores(spark, t)
+    assert scores.count() == 0 and "segment" in scores.columns
