@@ -3,9 +3,9 @@
 Texts are compared without white space. A digit is a run of successive UTF-8 bytes. Each round
 splits the open groups by their next digit: a group of one text is unique, a text that ends inside
 its digit equals the others of its group, and the rest goes on with the next, longer digit. Equality
-follows from the bytes alone; no digest decides. Groups are only ever counted with map-side
-aggregation and joined back, which adaptive execution splits, so a group may hold any share of the
-rows. After the first round only texts that share a beginning are left.
+follows from the bytes alone; no digest decides. Groups are only ever counted, with map-side
+aggregation, and the stored counts are joined back. Adaptive execution splits such a join where a group
+is large, so a group may hold any share of the rows. After the first round only texts that share a beginning are left.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     packed = docs.select(row.alias("document"))
     own_text = F.coalesce(F.col("document").getField(text).cast("string"), F.lit(""))
     digit = F.substring(without_space(own_text).cast("binary"), 1, FIRST_DIGIT)
-    shared = packed.select(digit.alias("node")).groupBy("node").count().where("count > 1")
+    shared = stored(packed.select(digit.alias("node")).groupBy("node").count().where("count > 1"), "radix-groups")
     compared = without_space(own_text)
     open_group = F.col("count").isNotNull() & (F.octet_length("node") == FIRST_DIGIT)
     first = (packed.withColumn("node", digit).join(shared.hint("merge"), "node", "left")
@@ -54,7 +54,8 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     while not (active := rounds[-1].where("rest is not null")).isEmpty():
         width *= GROWTH
         active = active.drop("n").withColumn("digit", F.substring("rest", 1, width))
-        groups = active.groupBy("node", "digit").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("next"))
+        groups = stored(active.groupBy("node", "digit").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("next")),
+                        "radix-groups")
         split = (active.join(groups.hint("merge"), ["node", "digit"])
                  .withColumn("rest", F.when((F.col("n") > 1) & (F.octet_length("digit") == width),
                                             F.substring("rest", width + 1, END)))
@@ -65,8 +66,8 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                                            for k, r in enumerate(rounds)])
     carried = ["text_sha256", *(["document"] if keep_documents else [])]
     members = ended.where("n > 1")
-    stays = members.groupBy("depth", "node").agg(
-        F.max(F.struct("chars", (-F.col("id")).alias("id"), (-F.col("row")).alias("row"))).alias("best"))
+    stays = stored(members.groupBy("depth", "node").agg(
+        F.max(F.struct("chars", (-F.col("id")).alias("id"), (-F.col("row")).alias("row"))).alias("best")), "radix-groups")
     copies = members.join(stays.hint("merge"), ["depth", "node"]).select(
         F.col("id").alias("doc_id"), (-F.col("best.id")).alias("keep_id"), F.col("n").alias("group_size"),
         (F.col("row") == -F.col("best.row")).alias("kept"), *carried)
