@@ -33,17 +33,21 @@ from marketlens.llm.store import read_documents, record_batch, slices, stored, w
 WORDS = 5
 PERCENT = 80
 BUCKET = 1_000_000  # expected shingles that are grouped at once
+CHUNK = 12  # bits of the row number: so many documents get their shared shingles back at once
+COMPARISON = 4  # cost of a possible comparison of two sets, in keys
 BLOCK = 256  # sets whose inverted lists are held at once
 NO_ID = 2**63 - 1
+MARKER = 0xFFFF  # in the place of a document: others are known to hold the shingle
 
 # Odd multipliers for the places of a shingle's words, and one for the length of shorter texts.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                    0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
-PAGES = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("base", pa.int64()), ("hashes", pa.binary()),
+PAGES = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("kind", pa.int32()), ("hashes", pa.binary()),
                    ("owners", pa.binary())])
-FOUND = pa.schema([("row", pa.int64()), ("hash", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int64()),
-                   ("n", pa.int64()), ("sum_a", pa.int64()), ("sum_b", pa.int64())])
+INFO, SHARED, OPEN = 0, 1, 2  # kinds of pages
+SETS = pa.schema([*[(name, pa.int64()) for name in ("row", "doc_id", "tag", "n", "sum_a", "sum_b")],
+                  ("hashes", pa.list_(pa.int64()))])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -95,12 +99,23 @@ def _several(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(hashes) else np.zeros(0, bool)
 
 
+def _pages(hashes: np.ndarray, row: np.ndarray) -> Iterator[tuple]:
+    """Pages of shared shingles for each chunk of rows; ``hashes`` are sorted."""
+    order = np.argsort(row >> CHUNK, kind="stable")
+    hashes, row = hashes[order], row[order]
+    chunks, starts = np.unique(row >> CHUNK, return_index=True)
+    for chunk, a, b in zip(chunks.tolist(), starts, [*starts[1:], len(row)]):
+        yield (chunk % 1024, chunk, SHARED, _planes(hashes[a:b]), (row[a:b] & (1 << CHUNK) - 1).astype(np.uint16).tobytes())
+
+
 def shared_shingles(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """The size and fingerprint of each document's set, and every (row, hash) shared with another document.
+    """Each document's set: row, doc_id, tag, n, a fingerprint (sum_a, sum_b), and the hashes that other
+    documents hold too, or null where those are too few for any link.
 
-    Tasks send compact pages of hashes to the bucket of their leading bits. A hash that several documents of
-    one page hold is known to be shared there and then: its documents need no grouping, and only one marker
-    goes to the bucket, so very common shingles load no bucket with more than a row per page."""
+    Tasks send compact pages of hashes to the bucket of their leading bits, which finds the shared ones and
+    sends them back to the chunk of rows that they come from. A hash that several documents of one page hold
+    is known to be shared there and then: its documents need no bucket, and only one marker goes there, so
+    very common shingles load no bucket with more than an entry per page."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"),
                        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.xxhash64(text).alias("tag"), whole_text(text).alias("text"))
@@ -116,83 +131,104 @@ def shared_shingles(docs: DataFrame, id_column: str, text: str) -> DataFrame:
                     for k in (0, 16, 32, 48)]
             info = np.column_stack([row, batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy(), n,
                                     sums[0] + (sums[1] << 32), sums[2] + (sums[3] << 32)])
+            out = [(int(chunk % 1024), int(chunk), INFO, info[row >> CHUNK == chunk].tobytes(), b"")
+                   for chunk in np.unique(row >> CHUNK)]
             several = _several(hashes)
-            spread = int(row[0] % (1 << bits))
-            out = [(spread, "sets", 0, info.tobytes(), b""),
-                   (spread, "shared", 0, hashes[several].tobytes(), row[owner[several]].tobytes())]
+            out += _pages(hashes[several], row[owner[several]])
             marker = several.copy()
             marker[1:] &= hashes[1:] != hashes[:-1]
-            open_ = marker | ~several
-            hashes, owner = hashes[open_], np.where(marker, 0xFFFF, owner)[open_].astype(np.uint16)
+            sent = marker | ~several
+            hashes, owner = hashes[sent], np.where(marker, MARKER, owner)[sent].astype(np.uint16)
             cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-            out += [(k, "open", int(row[0]), _planes(hashes[a:b]), owner[a:b].tobytes())
+            out += [(k, int(row[0]), OPEN, _planes(hashes[a:b]), owner[a:b].tobytes())
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             yield record_batch(out, PAGES)
 
-    def shared(hashes: np.ndarray, row: np.ndarray) -> pa.RecordBatch:
-        nothing = pa.nulls(len(row), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(hashes.view(np.int64)), *[nothing] * 5], schema=FOUND)
-
-    def settle(pages: list[tuple]) -> pa.RecordBatch:
+    def settle(pages: list[tuple]) -> Iterator[tuple]:
         hashes = np.concatenate([_unplanes(h) for _, h, _ in pages])
         owner = np.concatenate([np.frombuffer(o, np.uint16) for _, _, o in pages])
-        base = np.repeat([b for b, _, _ in pages], [len(o) // 2 for _, _, o in pages])
+        first = np.repeat([r for r, _, _ in pages], [len(o) // 2 for _, _, o in pages])
         order = np.argsort(hashes)
-        hashes, owner, row = hashes[order], owner[order], (base + owner)[order]
-        kept = _several(hashes) & (owner != 0xFFFF)
-        return shared(hashes[kept], row[kept])
+        hashes, owner, row = hashes[order], owner[order], (first + owner)[order]
+        kept = _several(hashes) & (owner != MARKER)
+        return _pages(hashes[kept], row[kept])
 
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, pages = None, []
         for batch in batches:
-            for k, kind, base, hashes, owners in zip(*(c.to_pylist() for c in batch.columns)):
-                if kind == "sets":
-                    info = np.frombuffer(hashes, np.int64).reshape(-1, 6).T
-                    yield pa.RecordBatch.from_arrays([pa.array(info[0]), pa.nulls(len(info[0]), pa.int64()),
-                                                      *map(pa.array, info[1:])], schema=FOUND)
-                elif kind == "shared":
-                    yield shared(np.frombuffer(hashes, np.uint64), np.frombuffer(owners, np.int64))
+            out = []
+            for page in zip(*(c.to_pylist() for c in batch.columns)):
+                if page[2] != OPEN:
+                    out.append(page)
+                    continue
+                if page[0] != bucket and pages:
+                    out += settle(pages)
+                    pages = []
+                bucket = page[0]
+                pages.append((page[1], *page[3:]))
+            if out:
+                yield record_batch(out, PAGES)
+        if pages and (out := list(settle(pages))):
+            yield record_batch(out, PAGES)
+
+    def complete(info: list[bytes], pages: list[tuple]) -> pa.RecordBatch:
+        columns = np.concatenate([np.frombuffer(i, np.int64).reshape(-1, 6) for i in info]).T
+        place = np.zeros(1 << CHUNK, np.int64)
+        place[columns[0] & (1 << CHUNK) - 1] = np.arange(len(columns[0]))
+        owner = np.concatenate([place[np.frombuffer(o, np.uint16)] for _, o in pages] or [place[:0]])
+        hashes = np.concatenate([_unplanes(h) for h, _ in pages] or [np.zeros(0, np.uint64)])
+        count = np.bincount(owner, minlength=len(columns[0]))
+        able = (count * 100 >= columns[3] * PERCENT) & (count > 0)
+        hashes, owner = hashes[able[owner]], owner[able[owner]]
+        ends = np.concatenate([[0], np.cumsum(np.where(able, count, 0))])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
+            hashes[np.argsort(owner, kind="stable")].view(np.int64)), mask=pa.array(~able))
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], schema=SETS)
+
+    def give_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, info, pages = None, [], []
+        for batch in batches:
+            for _, of, kind, hashes, owners in zip(*(c.to_pylist() for c in batch.columns)):
+                if of != chunk and info:
+                    yield complete(info, pages)
+                    info, pages = [], []
+                chunk = of
+                if kind == INFO:
+                    info.append(hashes)
                 else:
-                    if k != bucket and pages:
-                        yield settle(pages)
-                        pages = []
-                    bucket = k
-                    pages.append((base, hashes, owners))
-        if pages:
-            yield settle(pages)
-
-    pages = rows.mapInArrow(send, from_arrow_schema(PAGES))
-    return stored(pages.repartition("bucket").sortWithinPartitions("bucket")
-                  .mapInArrow(receive, from_arrow_schema(FOUND)), "shingles")
-
-
-def candidate_sets(found: DataFrame, classes: DataFrame) -> DataFrame:
-    """Distinct sets that may link: row, n, hashes (shared ones, from rare to common), first (how many of
-    them a linked set must meet), and scan (the length of the inverted lists of those)."""
-    pairs = found.where("hash is not null").select("row", "hash")
-    enough = F.col("shared") * 100 >= F.col("n") * PERCENT
-    able = (pairs.groupBy("row").agg(F.count(F.lit(1)).alias("shared")).join(classes.select("row", "n"), "row")
-            .where(enough).select("row", "n"))
-    entries = pairs.join(able, "row")
-    common = entries.groupBy("hash").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+                    pages.append((hashes, owners))
+        if info:
+            yield complete(info, pages)
+
+    kind = from_arrow_schema(PAGES)
+    found = (rows.mapInArrow(send, kind).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(find, kind)
+             .repartition("chunk").sortWithinPartitions("chunk", "kind").mapInArrow(give_back, from_arrow_schema(SETS)))
+    return stored(found, "shingles")
+
+
+def candidate_sets(classes: DataFrame) -> DataFrame:
+    """Distinct sets that may link: row, n, hashes (shared ones, from rare to common), and first (how many
+    of them a linked set must meet)."""
+    entries = classes.where("hashes is not null").select("row", "n", F.explode("hashes").alias("hash"))
+    common = stored(entries.groupBy("hash").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "common")
     needed = F.ceil(F.col("n") * PERCENT / 100)
     return (entries.join(common, "hash").groupBy("row", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("list"))
-            .withColumn("shared", F.size("list")).where(enough)
-            .withColumn("first", (F.col("shared") - needed + 1).cast("int"))
-            .select("row", "n", F.col("list.hash").alias("hashes"), "first",
-                    F.aggregate(F.slice("list", F.lit(1), F.col("first")), F.lit(0).cast("long"),
-                                lambda total, x: total + x["sets"]).alias("scan")))
+            .agg(F.sort_array(F.collect_list(F.struct("sets", "hash"))).getField("hash").alias("hashes"))
+            .withColumn("first", (F.size("hashes") - needed + 1).cast("int")).where("first > 0"))
 
 
 def small_boundary(sets: DataFrame) -> int:
-    """The largest ``first`` of a set that enumerates pairs: the power of two with the least total cost."""
+    """The largest ``first`` of a set that enumerates pairs: the power of two with the least total cost.
+
+    A small set costs a key for each pair. A large one costs, for each shingle that it looks up, a key and a
+    possible comparison with the first set of that list."""
     level = F.ceil(F.log2("first")).cast("int")
     costs = {r["level"]: (r["pairs"], r["scan"]) for r in sets.groupBy(level.alias("level")).agg(
         F.sum(F.col("first").cast("double") * (F.col("first") + 1) / 2).alias("pairs"),
-        F.sum(F.col("scan").cast("double")).alias("scan")).collect()}
-    top = max(costs, default=0)
-    return 2 ** min(range(-1, top + 1), key=lambda x: sum(p if k <= x else s for k, (p, s) in costs.items())) if costs else 0
+        F.sum(F.col("first").cast("double") * COMPARISON).alias("scan")).collect()}
+    levels = range(-1, max(costs, default=-1) + 1)
+    best = min(levels, key=lambda x: sum(p if k <= x else s for k, (p, s) in costs.items()))
+    return 2 ** best if best >= 0 else 0
 
 
 def meeting_sets(sets: DataFrame) -> DataFrame:
@@ -274,15 +310,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     A null or empty text has no shingles and links with nothing. Repeated rows link like copies. A null id
     counts as the largest. An empty table gives no rows."""
-    found = shared_shingles(docs, id_column, text)
-    sets = found.where("hash is null")
+    sets = shared_shingles(docs, id_column, text)
     same = ["n", "sum_a", "sum_b"]
-    classes = stored(sets.where("n > 0").groupBy(*same).agg(F.min("row").alias("row"), F.min("doc_id").alias("least")),
-                     "sets")
-    linked = components(links_between(stored(candidate_sets(found, classes), "candidates")))
+    classes = stored(sets.where("n > 0").groupBy(*same).agg(
+        F.min("row").alias("row"), F.min("doc_id").alias("least"), F.any_value("hashes").alias("hashes")), "sets")
+    linked = components(links_between(stored(candidate_sets(classes), "candidates")))
     rooted = classes.join(linked, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.select(*same, "root").join(least, "root").drop("root")
+    named = stored(rooted.select(*same, "root").join(least, "root").drop("root"), "named")
     return (sets.join(named, same, "left")
             .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.nullif(F.coalesce("component_id", "doc_id"), F.lit(NO_ID)).alias("component_id"), "tag"))
