@@ -1,6 +1,6 @@
 """CSV export of analysis results: one folder per result, header first, replaced on rerun.
 
-CSV cannot hold arrays or structs, so string arrays are written as ', '-joined text and
+Quotes inside a text are doubled, as spreadsheets and other CSV readers expect. CSV cannot hold arrays or structs, so string arrays are written as ', '-joined text and
 other nested values as JSON text. Each result is written by the executors in parallel; the
 reported row count is read back from what was written.
 """
@@ -29,8 +29,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
 def write_csv(spark: SparkSession, df: DataFrame, folder: str) -> int:
     """Write ``df`` as CSV with a header into ``folder`` (replacing it); return the rows written."""
     data = csv_ready(df)
-    data.write.mode("overwrite").option("header", True).csv(folder)
-    return spark.read.schema(data.schema).option("header", True).option("multiLine", True).csv(folder).count()
+    data.write.mode("overwrite").option("header", True).option("escape", '"').csv(folder)
+    return spark.read.schema(data.schema).option("header", True).option("multiLine", True).option(
+        "escape", '"').csv(folder).count()
 
 
 def export_results_csv(spark: SparkSession, source, output: str | None = None, names=None) -> DataFrame:

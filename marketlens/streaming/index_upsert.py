@@ -23,7 +23,7 @@ from marketlens.plans.price_index import index_entries, series_rows
 from marketlens.sources import stat_payloads as sp
 from marketlens.sources.catalog import as_tables
 from marketlens.sources.fs import child_dirs, exists
-from marketlens.streaming.common import job_folder, read_table_stream
+from marketlens.streaming.common import current_run, job_folder, read_table_stream
 
 KEY = ["item_code", "area", "tab", "year", "month"]
 KEPT = ["raw_value", "response_id", "fetched_at", "pos"]
@@ -68,10 +68,10 @@ def current_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_series_upsert(spark: SparkSession, source, folder: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = 100) -> DataFrame:
     """Merge streamed price-index responses into the stored series and return the series."""
     t = as_tables(spark, source)
-    folder = folder or job_folder(spark, "index-upsert", t)
+    folder = current_run(spark, folder or job_folder(spark, "index-upsert", t), t.path("stat_payloads"))
     payloads = read_table_stream(spark, t, "stat_payloads", max_files_per_trigger)
     query = (payloads.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, folder))
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())

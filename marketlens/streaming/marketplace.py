@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import day_of, month_start, ratio
 from marketlens.plans.basket import clean_condition
 from marketlens.sources.catalog import as_tables
-from marketlens.streaming.common import job_folder, read_table_stream
+from marketlens.streaming.common import current_run, job_folder, read_table_stream
 
 
 def _run_complete(agg: DataFrame, output: str, checkpoint: str) -> None:
@@ -31,10 +31,10 @@ def _run_complete(agg: DataFrame, output: str, checkpoint: str) -> None:
 
 
 def orders_stream_revenue_monthly(spark: SparkSession, source, folder: str | None = None,
-                                  max_files_per_trigger: int = 1) -> DataFrame:
+                                  max_files_per_trigger: int = 100) -> DataFrame:
     """Monthly delivered revenue kept up to date while order rows stream in; payments are stored."""
     t = as_tables(spark, source)
-    folder = folder or job_folder(spark, "orders-revenue-monthly", t)
+    folder = current_run(spark, folder or job_folder(spark, "orders-revenue-monthly", t), t.path("market_orders"))
     orders = read_table_stream(spark, t, "market_orders", max_files_per_trigger)
     pays = t.order_payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").alias("s_pay"))
@@ -50,10 +50,10 @@ def orders_stream_revenue_monthly(spark: SparkSession, source, folder: str | Non
 
 
 def delivery_stream_daily(spark: SparkSession, source, folder: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = 100) -> DataFrame:
     """Running daily counts of delivered orders and on-time deliveries as order rows stream in."""
     t = as_tables(spark, source)
-    folder = folder or job_folder(spark, "delivery-daily", t)
+    folder = current_run(spark, folder or job_folder(spark, "delivery-daily", t), t.path("market_orders"))
     orders = read_table_stream(spark, t, "market_orders", max_files_per_trigger)
     rows = orders.where((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
                         & F.col("order_estimated_delivery_date").isNotNull())
@@ -68,10 +68,10 @@ def delivery_stream_daily(spark: SparkSession, source, folder: str | None = None
 
 
 def invoice_stream_clean_append(spark: SparkSession, source, folder: str | None = None,
-                                max_files_per_trigger: int = 1) -> DataFrame:
+                                max_files_per_trigger: int = 100) -> DataFrame:
     """Clean streaming invoice lines with the basket rules and append kept rows to the cleaned table."""
     t = as_tables(spark, source)
-    folder = folder or job_folder(spark, "invoice-clean", t)
+    folder = current_run(spark, folder or job_folder(spark, "invoice-clean", t), t.path("invoice_lines"))
     lines = read_table_stream(spark, t, "invoice_lines", max_files_per_trigger)
     output = os.path.join(folder, "cleaned")
     query = (lines.where(clean_condition()).writeStream.format("parquet").outputMode("append")

@@ -193,3 +193,61 @@ def test_table_profile_matches_sql(spark, request, which):
 
     folder = request.getfixturevalue(which)
     assert_same_rows(profile.table_profile(spark, folder), folder, profile.TABLE_PROFILE_SQL)
+
+
+@pytest.mark.parametrize("job", [marketplace.orders_stream_revenue_monthly, marketplace.delivery_stream_daily])
+def test_streams_read_old_and_replaced_files(spark, sf0001, scratch, job):
+    data, whole = os.path.join(scratch, "data"), os.path.join(scratch, "whole")
+    for folder in (data, whole):
+        os.makedirs(folder)
+        shutil.copy(table_path(sf0001, "order_payments"), folder)
+    split_table(sf0001, data, "market_orders", 2, only=1)
+    split_table(sf0001, whole, "market_orders", 1)
+    state = os.path.join(scratch, "job")
+    job(spark, data, folder=state).collect()
+    split_table(sf0001, data, "market_orders", 2)
+    late = os.path.join(table_path(data, "market_orders"), "part-001.parquet")
+    os.utime(late, (1_000_000 - 864_000, 1_000_000 - 864_000))  # ten days before the first file
+    want = sorted(map(tuple, job(spark, whole, folder=os.path.join(scratch, "other")).collect()))
+    assert sorted(map(tuple, job(spark, data, folder=state).collect())) == want
+    pq.write_table(pq.read_table(late).slice(0, 10), late)
+    shorter = sorted(map(tuple, job(spark, data, folder=state).collect()))
+    assert shorter != want
+    assert shorter == sorted(map(tuple, job(spark, data, folder=os.path.join(scratch, "fresh")).collect()))
+
+
+# Rows made up for the test.
+ITEMS = "order_id,order_item_id,{0},shipping_limit_date,price,freight_value\no1,1,{1},2022-01-01 00:00:00,{2},0.50\n"
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    path = os.path.join(scratch, "order_items.csv")
+    with open(path, "w") as file:
+        file.write(ITEMS.format("seller_id,product_id", "the seller,the product", "10.01"))
+    row = loaders.read_source(spark, path, "order_items").first()
+    assert (row.product_id, row.seller_id, str(row.price)) == ("the product", "the seller", "10.01")
+
+
+def test_a_value_that_would_be_rounded_fails(spark, scratch):
+    path = os.path.join(scratch, "order_items.csv")
+    with open(path, "w") as file:
+        file.write(ITEMS.format("product_id,seller_id", "p,s", "10.005"))
+    with pytest.raises(ValueError, match="order_items"):
+        loaders.load_tables(spark, {"order_items": path}, os.path.join(scratch, "out"), ["order_items"])
+
+
+def test_a_missing_column_fails(spark, sf0001, scratch):
+    path = os.path.join(scratch, "items.parquet")
+    pq.write_table(pq.read_table(table_path(sf0001, "order_items")).drop_columns(["price"]), path)
+    with pytest.raises(ValueError, match="order_items: missing column price"):
+        loaders.load_tables(spark, {"order_items": path}, os.path.join(scratch, "out"), ["order_items"])
+
+
+def test_exported_text_comes_back_through_another_reader(spark, scratch):
+    import csv
+    import glob
+
+    texts = ['LAMP 12" RED, TALL', "two\nlines", 'a "quoted" word', "plain, with comma"]
+    export.write_csv(spark, spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), scratch + "/out")
+    with open(glob.glob(scratch + "/out/*.csv")[0], newline="") as file:
+        assert sorted(r[0] for r in list(csv.reader(file))[1:]) == sorted(texts)
