@@ -269,6 +269,8 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if not probe.as_py():
                 held.append((row, n, own))
                 continue
+            if not held:  # no set was dealt to this block
+                continue
             if lists is None:
                 every = np.concatenate([h for _, _, h in held])
                 order = np.argsort(every)
