@@ -1,7 +1,8 @@
 """CSV export of analysis results: one folder per result, header first, replaced on rerun.
 
-Quotes inside a text are doubled, as spreadsheets and other CSV readers expect. CSV cannot hold arrays or structs, so string arrays are written as ', '-joined text and
-other nested values as JSON text. Each result is written by the executors in parallel; the
+Quotes inside a text are doubled, as spreadsheets and other CSV readers expect. CSV cannot hold
+arrays or structs, so string arrays are written as ', '-joined text and other nested values as
+JSON text. Each result is written by the executors in parallel; the
 reported row count is read back from what was written.
 """
 
