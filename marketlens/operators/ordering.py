@@ -1,205 +1,111 @@
 """Global order operators that never route the whole input through one task.
 
 A window ``ORDER BY`` without ``PARTITION BY`` moves every row into a single partition.
-``with_global_position`` gives the same result (1-based position in a total order and
-running sums in that order) while keeping the work spread out:
-
-1. Count the rows. If they fit one bucket (``rows_per_bucket``, two million by default), one
-   sorted window does the work.
-2. Otherwise sample the sort keys, pick ``B - 1`` boundary tuples on the driver (the sample
-   is bounded by ``B * sample_per_bucket`` rows) and assign each row to a bucket with a
-   binary-search ``CASE`` tree (plain comparisons, inside whole-stage codegen).
-3. Number rows and accumulate sums inside each bucket with a window partitioned by bucket.
-4. Per-bucket totals (at most ``B`` rows, ``B`` capped) give each bucket's offsets; they are
-   broadcast back, which is safe because their size is bounded by the bucket cap.
-
-Buckets are a deterministic function of the key tuple, so a recomputation after a lost
-executor gives the same positions. The order keys must be non-null and should form a unique
-key (add an id as the last key); ties across equal tuples are broken arbitrarily otherwise.
+``with_global_position`` gives the same result (1-based position in a total order and running
+sums in that order) while the work stays spread out, in the same way for every input size:
+
+1. Spark's range partitioning deals the rows by sort key, each partition is sorted, and its rows
+   are numbered.
+2. The numbered rows are checkpointed in the shared folder, so that a recomputation after a lost
+   executor cannot draw other range borders.
+3. The totals of the partitions, one row each, give the offsets and are broadcast back.
+
+The order keys must be non-null and should form a unique key (add an id as the last key); ties
+across equal tuples are broken arbitrarily otherwise.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OrderSpec = Sequence[tuple[str, bool]]  # (column name, ascending)
-ROWS_PER_BUCKET_CONF = "marketlens.ordering.rowsPerBucket"
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-
-
-def _sort_exprs(order: OrderSpec) -> list[Column]:
-    return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
-
-
-def _before(order: OrderSpec, bound: tuple) -> Column:
-    """Condition 'row sorts strictly before the boundary tuple' in the given order."""
-    expr = None
-    for (name, asc), value in reversed(list(zip(order, bound))):
-        col = F.col(name)
-        strictly = col < F.lit(value) if asc else col > F.lit(value)
-        expr = strictly if expr is None else strictly | ((col == F.lit(value)) & expr)
-    return expr
-
-
-def _bucket_expr(order: OrderSpec, bounds: list[tuple]) -> Column:
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(order, bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
+from marketlens.session import checkpoint_root
 
-
-def _compare(order: OrderSpec, a: tuple, b: tuple) -> int:
-    for (_, asc), x, y in zip(order, a, b):
-        if x == y:
-            continue
-        less = x < y
-        return (-1 if less else 1) if asc else (1 if less else -1)
-    return 0
+OrderSpec = Sequence[tuple[str, bool]]  # (column name, ascending)
+ROW_BITS = 33  # monotonically_increasing_id holds the partition above this many bits of row number
 
 
 def with_global_position(df: DataFrame, order: OrderSpec, pos_col: str = "_pos",
-                         running: dict[str, str] | None = None, total_rows: int | None = None,
-                         rows_per_bucket: int | None = None, max_buckets: int = 4096,
-                         sample_per_bucket: int = 40, seed: int = 7) -> DataFrame:
+                         running: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:
     """Add the 1-based global position in ``order`` and running sums (``{out: source}``).
 
-    ``rows_per_bucket`` defaults to the session setting ``marketlens.ordering.rowsPerBucket``
-    (two million when unset)."""
+    ``partitions`` defaults to the session's shuffle partitions, which adaptive execution merges
+    when they are small."""
     running = dict(running or {})
-    if rows_per_bucket is None:
-        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-    n = df.count() if total_rows is None else total_rows
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    keys = [c for c, _ in order]
-    if buckets == 1:
-        # Few enough rows for one sorted task: no boundaries, no offsets.
-        w = Window.orderBy(*_sort_exprs(order))
-        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = df.withColumn(pos_col, F.row_number().over(w).cast("long"))
-        for name, src in running.items():
-            out = out.withColumn(name, F.sum(src).over(frame))
-        return out
-    fraction = min(1.0, sample_per_bucket * buckets / max(1, n))
-    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()]
-    sample.sort(key=functools.cmp_to_key(lambda a, b: _compare(order, a, b)))
-    bounds: list[tuple] = []
-    for i in range(1, buckets):
-        if not sample:
-            break
-        cand = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not bounds or _compare(order, bounds[-1], cand) < 0:
-            bounds.append(cand)
-    bucketed = df.withColumn("_bucket", _bucket_expr(order, bounds) if bounds else F.lit(0))
-
-    w = Window.partitionBy("_bucket").orderBy(*_sort_exprs(order))
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.withColumn("_local_pos", F.row_number().over(w))
-    for out, src in running.items():
-        local = local.withColumn(f"_local_{out}", F.sum(src).over(frame))
-
-    totals = bucketed.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_bucket_rows"), *[F.sum(src).alias(f"_bucket_{out}") for out, src in running.items()])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_root(df.sparkSession)
+    keys = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    numbered = ranged.sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    numbered = numbered.withColumn("_part", F.shiftright("_row", ROW_BITS))
+
+    totals = numbered.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(src).alias(f"_sum_{out}") for out, src in running.items()])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset_rows"),
-        *[F.sum(f"_bucket_{out}").over(before).alias(f"_offset_{out}") for out in running])
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        *[F.sum(f"_sum_{out}").over(before).alias(f"_before_{out}") for out in running])
 
-    joined = local.join(F.broadcast(offsets), "_bucket")
-    result = joined.withColumn(pos_col, (F.col("_local_pos") + F.col("_offset_rows")).cast("long"))
+    within = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for out, src in running.items():
+        numbered = numbered.withColumn(out, F.sum(src).over(within))
+    placed = numbered.join(F.broadcast(offsets), "_part")
+    row = F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    placed = placed.withColumn(pos_col, (row + 1 + F.col("_rows_before")).cast("long"))
     for out in running:
-        result = result.withColumn(
-            out, F.when(F.col(f"_offset_{out}").isNull(), F.col(f"_local_{out}"))
-            .otherwise(F.col(f"_local_{out}") + F.col(f"_offset_{out}")))
-    drop = ["_bucket", "_local_pos", "_offset_rows"] + [f"_local_{o}" for o in running] + [f"_offset_{o}" for o in running]
-    return result.drop(*drop)
+        placed = placed.withColumn(out, F.coalesce(F.col(out) + F.col(f"_before_{out}"), out, f"_before_{out}"))
+    return placed.drop("_part", "_row", "_rows_before", *[f"_before_{out}" for out in running])
 
 
 def exact_quantiles_many(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                         small_distinct: int = 100_000, counts: dict | None = None,
-                         **kw) -> dict[str, list[float | None]]:
+                         counts: dict | None = None, **kw) -> dict[str, list[float | None]]:
     """Quantiles of several columns by linear interpolation between closest ranks (``p * (n - 1)``).
 
     The columns are stacked into (measure, value) rows and handled by ``grouped_quantiles``;
     ``counts``, when given, receives the number of non-null values per column."""
     stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in columns)
     long = df.selectExpr(f"stack({len(columns)}, {stack}) as (_m, _v)")
-    found = grouped_quantiles(long, "_m", "_v", probs, small_distinct, counts=counts, **kw)
+    found = grouped_quantiles(long, "_m", "_v", probs, counts=counts, **kw)
     return {c: found.get(c, [None for _ in probs]) for c in columns}
 
 
 def grouped_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float],
-                      small_distinct: int = 100_000, counts: dict | None = None, **kw) -> dict:
+                      counts: dict | None = None, **kw) -> dict:
     """Exact quantiles of ``value`` per ``group`` (linear interpolation between closest ranks).
 
-    Rows are reduced to (group, value, count) pairs, so a value shared by many rows costs one
-    row. Groups with at most ``small_distinct`` pairs are answered together by Spark's exact
-    ``percentile`` with the counts as frequencies (its state holds one entry per pair); larger
-    groups are ordered with ``with_global_position`` and only the rows holding the wanted
-    positions reach the driver. Groups without values are absent from the result."""
+    Rows are reduced to (group, value, count), so a value shared by many rows costs one row.
+    These are put in one global order with running counts, and only the rows that hold a wanted
+    position reach the driver, at most two for each group and probability. Groups without values
+    are absent from the result."""
     pairs = (long.select(F.col(group).alias("_m"), F.col(value).cast("double").alias("_v"))
              .where(F.col("_v").isNotNull() & F.col("_m").isNotNull())
-             .groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_cnt"))).persist()
+             .groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_cnt")))
+    ordered = with_global_position(pairs, [("_m", True), ("_v", True)], running={"_cum": "_cnt"}, **kw).persist()
     try:
-        sizes = {r["_m"]: (r["d"], r["n"]) for r in
-                 pairs.groupBy("_m").agg(F.count(F.lit(1)).alias("d"), F.sum("_cnt").alias("n")).collect()}
+        ends = ordered.groupBy("_m").agg(F.sum("_cnt").alias("n"), F.max("_cum").alias("end")).collect()
         if counts is not None:
-            counts.update({g: n for g, (_, n) in sizes.items()})
-        small = [g for g, (d, _) in sizes.items() if d <= small_distinct]
-        out: dict = {}
-        if small:
-            rows = (pairs.where(F.col("_m").isin(small)).groupBy("_m")
-                    .agg(F.percentile("_v", list(probs), F.col("_cnt")).alias("q")).collect())
-            out.update({r["_m"]: [float(v) for v in r["q"]] for r in rows})
-        for g, (d, n) in sizes.items():
-            if g not in out:
-                out[g] = _ordered_quantiles(pairs.where(F.col("_m") == g).select("_v", "_cnt"), d, n, probs, **kw)
+            counts.update({r["_m"]: r["n"] for r in ends})
+        ranks = {r["_m"]: [(r["end"] - r["n"] + 1 + math.floor(p * (r["n"] - 1)), r["end"], p * (r["n"] - 1) % 1)
+                           for p in probs] for r in ends}
+        wanted = sorted({k for places in ranks.values() for low, end, _ in places for k in (low, min(low + 1, end))})
+        held = F.filter(F.array(*map(F.lit, wanted)),
+                        lambda k: (k > F.col("_cum") - F.col("_cnt")) & (k <= F.col("_cum")))
+        at = dict(ordered.select(F.explode(held).alias("k"), "_v").collect()) if wanted else {}
     finally:
-        pairs.unpersist()
-    return out
-
-
-def _ordered_quantiles(counts: DataFrame, distinct: int, n: int, probs: Sequence[float], **kw) -> list[float]:
-    ordered = with_global_position(counts, [("_v", True)], running={"_cum": "_cnt"}, total_rows=distinct, **kw)
-    wanted = set()
-    plan = []
-    for p in probs:
-        h = p * (n - 1)
-        lo = math.floor(h)
-        hi = min(lo + 1, n - 1)
-        wanted.update((lo + 1, hi + 1))
-        plan.append((lo + 1, hi + 1, h - lo))
-    cond = None
-    for k in wanted:
-        c = (F.col("_cum") - F.col("_cnt") < k) & (F.col("_cum") >= k)
-        cond = c if cond is None else cond | c
-    rows = ordered.where(cond).select("_v", "_cnt", "_cum").collect()
-
-    def value_at(k: int) -> float:
-        for r in rows:
-            if r["_cum"] - r["_cnt"] < k <= r["_cum"]:
-                return float(r["_v"])
-        raise RuntimeError(f"position {k} not found")
-
-    out = []
-    for lo, hi, frac in plan:
-        a, b = value_at(lo), value_at(hi)
-        out.append(a + (b - a) * frac if frac < 0.5 else b - (b - a) * (1 - frac))
-    return out
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], small_distinct: int = 100_000,
-                    **kw) -> list[float | None]:
+        ordered.unpersist()
+    return {g: [_between(at[low], at[min(low + 1, end)], share) for low, end, share in places]
+            for g, places in ranks.items()}
+
+
+def _between(a: float, b: float, share: float) -> float:
+    return a + (b - a) * share if share < 0.5 else b - (b - a) * (1 - share)
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) -> list[float | None]:
     """Exact quantiles of one column (see ``exact_quantiles_many``)."""
-    return exact_quantiles_many(df, [column], probs, small_distinct, **kw)[column]
+    return exact_quantiles_many(df, [column], probs, **kw)[column]
 
 
 def equal_tile(pos: Column, n: Column | int, tiles: int = 5) -> Column:
@@ -213,14 +119,12 @@ def equal_tile(pos: Column, n: Column | int, tiles: int = 5) -> Column:
         r + F.ceil((pos - big) / F.when(q == 0, F.lit(1)).otherwise(q))).cast("int")
 
 
-def average_rank(df: DataFrame, value: str, ascending: bool, id_col: str, out: str = "rank",
-                 present_rows: int | None = None) -> DataFrame:
+def average_rank(df: DataFrame, value: str, ascending: bool, id_col: str, out: str = "rank") -> DataFrame:
     """Average-method rank truncated to an integer (ties share the mean of their positions).
 
-    Rows with a null value get a null rank; ``present_rows`` (rows with a value) saves a count."""
+    Rows with a null value get a null rank."""
     present = df.where(F.col(value).isNotNull())
-    ordered = with_global_position(present.select(id_col, value), [(value, ascending), (id_col, True)],
-                                   total_rows=present_rows)
+    ordered = with_global_position(present.select(id_col, value), [(value, ascending), (id_col, True)])
     per_value = ordered.groupBy(value).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_ties"))
     ranks = per_value.select(value, F.floor(F.col("_first") + (F.col("_ties") - 1) / 2).cast("int").alias(out))

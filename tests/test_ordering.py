@@ -17,11 +17,11 @@ def rows():
     return data
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000, 97])
-def test_positions_and_running_sum_match_sorted_order(spark, rows, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 4096])
+def test_positions_and_running_sum_match_sorted_order(spark, rows, partitions):
     df = spark.createDataFrame(rows, "id string, v double, w int").repartition(7)
     out = with_global_position(df, [("v", False), ("id", True)], running={"cum": "w"},
-                               rows_per_bucket=rows_per_bucket).toPandas()
+                               partitions=partitions).toPandas()
     pdf = pd.DataFrame(rows, columns=["id", "v", "w"]).sort_values(["v", "id"], ascending=[False, True])
     pdf["pos"] = range(1, len(pdf) + 1)
     pdf["cum"] = pdf["w"].cumsum()
@@ -30,15 +30,15 @@ def test_positions_and_running_sum_match_sorted_order(spark, rows, rows_per_buck
     assert (merged["cum"] == merged["cum_x"]).all()
 
 
-@pytest.mark.parametrize("small_distinct", [0, 100_000])
-def test_exact_quantiles_match_numpy(spark, rows, small_distinct):
+@pytest.mark.parametrize("partitions", [None, 1, 97])
+def test_exact_quantiles_match_numpy(spark, rows, partitions):
     df = spark.createDataFrame(rows, "id string, v double, w int")
     probs = [0.0, 0.2, 0.25, 0.5, 0.8, 1.0]
-    got = exact_quantiles(df, "v", probs, small_distinct=small_distinct, rows_per_bucket=2)
+    got = exact_quantiles(df, "v", probs, partitions=partitions)
     want = pd.Series([r[1] for r in rows]).quantile(probs).tolist()
     assert got == pytest.approx(want)
     ids = spark.createDataFrame([(float(i) * 0.37,) for i in range(1001)], "v double")
-    got = exact_quantiles(ids, "v", probs, small_distinct=small_distinct, rows_per_bucket=97)
+    got = exact_quantiles(ids, "v", probs, partitions=partitions)
     assert got == pytest.approx(pd.Series([i * 0.37 for i in range(1001)]).quantile(probs).tolist())
 
 
