@@ -1,45 +1,50 @@
-"""Named marketplace analyses in dependency order (inputs before the results built on them)."""
+"""Named analyses in dependency order: results that others build on come first."""
 
 from __future__ import annotations
 
-from marketlens.plans import (churn, clv, cohort, customer, delivery, funnel, growth, pareto, rfm,
-                              sellers)
-
-MARKETPLACE_ANALYSES = {
-    "order_status_counts": funnel.order_status_counts,
-    "funnel_status": funnel.funnel_status,
-    "funnel_loss_stages": funnel.funnel_loss_stages,
-    "cancellations_by_month": funnel.cancellations_by_month,
-    "cancel_rate_by_payment": funnel.cancel_rate_by_payment,
-    "cohort_retention": cohort.cohort_retention,
-    "cohort_summary": cohort.cohort_summary,
-    "cohort_retention_matrix": cohort.cohort_retention_matrix,
-    "rfm_scores": rfm.rfm_scores,
-    "rfm_segment_summary": rfm.rfm_segment_summary,
-    "rfm_segments_ntile": rfm.rfm_segments_ntile,
-    "clv_transaction_summary": clv.clv_transaction_summary,
-    "clv_scores": clv.clv_scores,
-    "clv_tiers": clv.clv_tiers,
-    "growth_monthly": growth.growth_monthly,
-    "revenue_monthly": growth.revenue_monthly,
-    "growth_extremes": growth.growth_extremes,
-    "churn_features": churn.churn_features,
-    "churn_model_scores": churn.churn_model_scores,
-    "churn_model_evaluation": churn.churn_model_evaluation,
-    "churn_feature_importance": churn.churn_feature_importance,
-    "pareto_products": pareto.pareto_products,
-    "pareto_categories": pareto.pareto_categories,
-    "pareto_sellers": pareto.pareto_sellers,
-    "pareto_thresholds": pareto.pareto_thresholds,
-    "seller_scorecard": sellers.seller_scorecard,
-    "seller_ranking": sellers.seller_ranking,
-    "seller_by_state": sellers.seller_by_state,
-    "delivery_facts": delivery.delivery_fact_rows,
-    "delivery_kpis": delivery.delivery_kpis,
-    "delivery_by_state": delivery.delivery_by_state,
-    "delivery_monthly_sla": delivery.delivery_monthly_sla,
-    "customer_profile": customer.customer_profile,
-}
+from marketlens.plans import (basket, census, churn, clv, cohort, customer, delivery, funnel, growth, pareto,
+                              price_index, profile, rfm, sellers, summaries)
+
+
+def _by_name(*analyses) -> dict:
+    return {a.__name__: a for a in analyses}
+
+
+MARKETPLACE_ANALYSES = _by_name(
+    funnel.order_status_counts, funnel.funnel_status, funnel.funnel_loss_stages, funnel.cancellations_by_month,
+    funnel.cancel_rate_by_payment,
+    cohort.cohort_retention, cohort.cohort_summary, cohort.cohort_retention_matrix, cohort.cohort_revenue_retention,
+    rfm.rfm_scores, rfm.rfm_segment_summary, rfm.rfm_segments_ntile, rfm.rfm_sample, rfm.rfm_quantile_edges_approx,
+    rfm.rfm_segment_moves,
+    clv.clv_transaction_summary, clv.clv_bgnbd_fit, clv.clv_gamma_gamma_fit, clv.clv_scores, clv.clv_tiers,
+    clv.clv_histogram, clv.clv_top_customers, clv.clv_holdout_validation,
+    growth.growth_monthly, growth.revenue_monthly, growth.growth_extremes, growth.revenue_mom_flags,
+    churn.churn_features, churn.churn_label_summary, churn.churn_features_imputed, churn.churn_split,
+    churn.churn_model_scores, churn.churn_model_evaluation, churn.churn_feature_importance, churn.churn_risk_tiers,
+    churn.churn_high_risk, churn.churn_probability_histogram,
+    customer.customer_profile,
+    pareto.pareto_products, pareto.pareto_categories, pareto.pareto_sellers, pareto.pareto_thresholds,
+    pareto.pareto_top20_categories,
+    sellers.seller_scorecard, sellers.seller_ranking, sellers.seller_top_bottom, sellers.seller_by_state,
+    sellers.seller_top30, sellers.seller_metric_profile,
+) | {"delivery_facts": delivery.delivery_fact_rows} | _by_name(
+    delivery.delivery_kpis, delivery.delivery_by_state, delivery.delivery_by_state_orders,
+    delivery.delivery_monthly_sla, delivery.delivery_review_by_status, delivery.delivery_state_extremes,
+    delivery.describe_delivery_facts, summaries.describe_results, profile.persons_per_month_approx,
+)
+
+STATISTICS_ANALYSES = {
+    "index_series_ingest": price_index.index_series,
+    "region_census_ingest": census.region_census_rows,
+    "industry_census_ingest": census.industry_census_rows,
+} | _by_name(
+    census.stat_class_labels,
+    price_index.index_item_coverage, price_index.index_yoy, price_index.index_peak_inflation,
+    price_index.index_latest_comparison, price_index.index_era_stats, price_index.index_era_label,
+    price_index.index_trend_forecast,
+    census.industry_sales_yoy, census.industry_growth_extremes, census.wholesale_retail_totals, census.region_ranking,
+    census.region_trade_split, census.region_trade_rankings,
+)
 
 DEFAULT_EXPORTS = ("cohort_retention", "rfm_scores", "clv_scores", "funnel_status", "basket_rules", "growth_monthly",
                    "churn_model_scores", "pareto_products", "pareto_categories", "pareto_sellers", "seller_ranking",
@@ -47,11 +52,8 @@ DEFAULT_EXPORTS = ("cohort_retention", "rfm_scores", "clv_scores", "funnel_statu
 
 
 def analysis(name: str):
-    """The analysis function of a name (marketplace analyses and the basket rules)."""
-    if name in MARKETPLACE_ANALYSES:
-        return MARKETPLACE_ANALYSES[name]
-    if name == "basket_rules":
-        from marketlens.plans.basket import basket_rules
-
-        return basket_rules
-    raise KeyError(f"unknown analysis {name!r}")
+    """The analysis function of a name."""
+    known = MARKETPLACE_ANALYSES | STATISTICS_ANALYSES | {"basket_rules": basket.basket_rules}
+    if name not in known:
+        raise KeyError(f"unknown analysis {name!r}")
+    return known[name]

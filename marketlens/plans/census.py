@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import pct, round_even
 from marketlens.sources import stat_payloads as sp
-from marketlens.sources.catalog import as_tables
+from marketlens.sources.catalog import as_tables, reusable
 
 ESTABLISHMENTS_UNIT = "number of establishments"
+PERSONS_UNIT = "persons"
 ANNUAL_SALES_TAB = "103"
 # Retail industry groups of the industry census.
 RETAIL_GROUPS = [f"02{i:02d}" for i in range(1, 14)]
 TRADE_TOTALS = {"01": "Wholesale", "02": "Retail"}
 REGION_TRADES = {"I1": "Wholesale", "I2": "Retail"}
+ALL_TRADE = "I"
 
 
 def _store(spark, df: DataFrame, name: str, source, output: str | None) -> DataFrame:
@@ -30,6 +32,7 @@ def _store(spark, df: DataFrame, name: str, source, output: str | None) -> DataF
     return spark.read.parquet(output)
 
 
+@reusable("region_census_ingest")
 def region_census_rows(spark: SparkSession, source) -> DataFrame:
     """Rows of year, area, trade type, tabulation, unit and value from regional census responses."""
     e = sp.with_parsed_value(sp.value_entries(as_tables(spark, source).stat_payloads, sp.REGION_CENSUS))
@@ -44,6 +47,7 @@ def region_census_ingest(spark: SparkSession, source, output: str | None = None)
     return _store(spark, region_census_rows(spark, source), "region_census", source, output)
 
 
+@reusable("industry_census_ingest")
 def industry_census_rows(spark: SparkSession, source) -> DataFrame:
     """Industry census responses of several years stacked, labelled with the requested year."""
     e = sp.with_parsed_value(sp.value_entries(as_tables(spark, source).stat_payloads, sp.INDUSTRY_CENSUS))
@@ -58,11 +62,13 @@ def industry_census_ingest(spark: SparkSession, source, output: str | None = Non
     return _store(spark, industry_census_rows(spark, source), "industry_census", source, output)
 
 
+@reusable("stat_class_labels")
 def stat_class_labels(spark: SparkSession, source) -> DataFrame:
     """Code-to-label dictionaries of all responses (latest response wins)."""
     return sp.class_labels(as_tables(spark, source).stat_payloads)
 
 
+@reusable("industry_sales_yoy")
 def industry_sales_yoy(spark: SparkSession, source, year_from: int = 2021, year_to: int = 2023,
                        tab: str = ANNUAL_SALES_TAB) -> DataFrame:
     """A measure (default annual sales) of each retail industry group in two census years and its growth.
@@ -76,7 +82,7 @@ def industry_sales_yoy(spark: SparkSession, source, year_from: int = 2021, year_
     per = rows.groupBy("industry_code").agg(
         F.avg(F.when(F.col("year") == year_from, F.col("value"))).alias("sales_from"),
         F.avg(F.when(F.col("year") == year_to, F.col("value"))).alias("sales_to"))
-    labels = (sp.class_labels(t.stat_payloads)
+    labels = (stat_class_labels(spark, t)
               .where((F.col("stats_data_id") == sp.INDUSTRY_CENSUS) & (F.col("class_id") == "cat01"))
               .select(F.col("code").alias("industry_code"), F.col("code_name").alias("industry_name")))
     growth = round_even(F.try_divide((F.col("sales_to") - F.col("sales_from")) * 100.0, F.col("sales_from")), 2)
@@ -105,8 +111,8 @@ def wholesale_retail_totals(spark: SparkSession, source) -> DataFrame:
                       round_even(F.col("value") / 1e9, 3).alias("value_tn"))
 
 
-def _regions(spark, source, year: int, unit: str = ESTABLISHMENTS_UNIT) -> DataFrame:
-    rows = region_census_rows(spark, source).where((F.col("year") == year) & (F.col("unit") == unit))
+def _regions(spark, source, year: int, *units: str) -> DataFrame:
+    rows = region_census_rows(spark, source).where((F.col("year") == year) & F.col("unit").isin(*units))
     code = F.col("area_code")
     prefix = F.substring(code, 1, 2)
     is_region = ((F.length(code) == 5) & code.endswith("000") & (code != "00000")
@@ -114,6 +120,7 @@ def _regions(spark, source, year: int, unit: str = ESTABLISHMENTS_UNIT) -> DataF
     return rows.where(is_region)
 
 
+@reusable("region_ranking")
 def region_ranking(spark: SparkSession, source, year: int = 2021, unit: str = ESTABLISHMENTS_UNIT) -> DataFrame:
     """Regions ranked by wholesale-and-retail establishments (or another ``unit``, e.g. 'persons'),
     with the share of the sum over all regions."""
@@ -127,6 +134,19 @@ def region_ranking(spark: SparkSession, source, year: int = 2021, unit: str = ES
                       pct("establishments", F.sum("establishments").over(Window.partitionBy())).alias("share_pct"))
 
 
+def region_trade_rankings(spark: SparkSession, source, year: int = 2021) -> DataFrame:
+    """Regions ranked by establishments and by persons employed, for all trade, wholesale and retail."""
+    per = (_regions(spark, source, year, ESTABLISHMENTS_UNIT, PERSONS_UNIT)
+           .where(F.col("industry_code").isin(ALL_TRADE, *REGION_TRADES) & F.col("value").isNotNull())
+           .groupBy("industry_code", "unit", "area_code").agg(F.sum("value").alias("value")))
+    ranking = Window.partitionBy("industry_code", "unit")
+    return per.select(
+        "industry_code", "unit", "area_code", "value",
+        F.row_number().over(ranking.orderBy(F.col("value").desc(), "area_code")).cast("int").alias("rank_desc"),
+        F.row_number().over(ranking.orderBy("value", "area_code")).cast("int").alias("rank_asc"),
+        pct("value", F.sum("value").over(ranking)).alias("share_pct"))
+
+
 def region_trade_split(spark: SparkSession, source, year: int = 2021, top: int = 15,
                        unit: str = ESTABLISHMENTS_UNIT) -> DataFrame:
     """Wholesale against retail establishments (or ``unit``) for the ``top`` regions of the ranking."""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import round_even
+from marketlens.plans.census import stat_class_labels
 from marketlens.sources import stat_payloads as sp
-from marketlens.sources.catalog import as_tables
+from marketlens.sources.catalog import as_tables, reusable
 
 NATIONAL_AREA = "00000"
 ALL_ITEMS = "0001"
@@ -51,6 +52,7 @@ def series_rows(latest: DataFrame) -> DataFrame:
                          "year", "month", "value", F.col("response_id").alias("source_response_id"))
 
 
+@reusable("index_series_ingest")
 def index_series(spark: SparkSession, source) -> DataFrame:
     """Monthly series rows from raw responses (lazy; see ``index_series_ingest`` for the stored table)."""
     payloads = as_tables(spark, source).stat_payloads
@@ -72,8 +74,7 @@ def _index(spark, source) -> DataFrame:
 
 def index_item_coverage(spark: SparkSession, source) -> DataFrame:
     """Months, first and last month and mean value of each index series, with the item label."""
-    payloads = as_tables(spark, source).stat_payloads
-    labels = (sp.class_labels(payloads)
+    labels = (stat_class_labels(spark, source)
               .where((F.col("stats_data_id") == sp.PRICE_INDEX) & (F.col("class_id") == "cat01"))
               .select(F.col("code").alias("item_code"), F.col("code_name").alias("item_name")))
     per = _index(spark, source).groupBy("item_code", "area").agg(
@@ -92,6 +93,7 @@ def yoy(series: DataFrame, start: dt.date | None = None) -> DataFrame:
         "above_target", F.coalesce(F.col("yoy_pct") > 2, F.lit(False)))
 
 
+@reusable("index_yoy")
 def index_yoy(spark: SparkSession, source, start: dt.date | None = None) -> DataFrame:
     """Change against the value twelve rows earlier in each series, and whether it exceeds 2 %."""
     return yoy(_index(spark, source), start)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import inspect
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,7 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._frames = dict(frames or {})
+        self.results: dict[str, DataFrame] = {}  # analyses already stored by the running job
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -62,3 +65,26 @@ def as_tables(spark: SparkSession, source) -> Tables:
     if isinstance(source, Mapping):
         return Tables(spark, frames=source)
     return Tables(spark, folder=str(source))
+
+
+def reusable(name: str) -> Callable:
+    """Mark an analysis whose stored result may stand in for computing it again.
+
+    A job that stores analyses one after the other puts them into ``Tables.results``; later
+    analyses then read those. A call with other than the default parameters always computes."""
+
+    def mark(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        signature = inspect.signature(compute)
+        defaults = {k: p.default for k, p in signature.parameters.items() if p.default is not p.empty}
+
+        @functools.wraps(compute)
+        def served(spark: SparkSession, source, *args, **kw) -> DataFrame:
+            t = as_tables(spark, source)
+            given = signature.bind(spark, t, *args, **kw).arguments
+            if name in t.results and all(given.get(k, d) == d for k, d in defaults.items()):
+                return t.results[name]
+            return compute(spark, t, *args, **kw)
+
+        return served
+
+    return mark
