@@ -38,10 +38,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate component.
 
-    Rows that repeat both id and text count as one document and stay or go together."""
-    dropped = stored(near_duplicates(docs).where("doc_id != component_id").select(
+    A null id counts as the largest. Of different texts under one id only one stays. Rows that repeat both
+    id and text count as one document and stay or go together."""
+    dropped = stored(near_duplicates(docs).where("not stays").select(
         F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).distinct(), "near-copies")
-    return docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_tag")), "left_anti")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"])
+                     & (F.xxhash64(docs["text"]) == dropped["_tag"]), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -307,24 +307,29 @@ def links_between(sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: doc_id, n_shingles, component_id (the smallest id that links reach), and tag,
-    the ``xxhash64`` of the text, which tells rows of one id apart.
+    """One row per input row: doc_id, n_shingles, component_id (the smallest id that links reach), tag, the
+    ``xxhash64`` of the text, which tells rows of one id apart, and stays, true for the row of a component
+    with the smallest id, then tag.
 
-    A null or empty text has no shingles and links with nothing. Repeated rows link like copies. A null id
-    counts as the largest. An empty table gives no rows."""
+    A null or empty text has no shingles, links with nothing and stays. Repeated rows link like copies, and
+    those that repeat both id and text stay or go together. A null id counts as the largest. An empty table
+    gives no rows."""
     sets = shared_shingles(docs, id_column, text)
     same = ["n", "sum_a", "sum_b"]
     classes = stored(sets.where("n > 0").groupBy(*same).agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("least"), F.any_value("hashes").alias("hashes")), "sets")
+        F.min("row").alias("row"), F.min(F.struct("doc_id", "tag")).alias("least"),
+        F.any_value("hashes").alias("hashes")), "sets")
     linked = components(links_between(stored(candidate_sets(classes), "candidates")))
     rooted = classes.join(linked, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    least = rooted.groupBy("root").agg(F.min("least").alias("least"))
     named = stored(rooted.select(*same, "root").join(least, "root").drop("root"), "named")
+    stays = F.struct("doc_id", "tag") == F.col("least")
     return (sets.join(named, same, "left")
             .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.nullif(F.coalesce("component_id", "doc_id"), F.lit(NO_ID)).alias("component_id"), "tag"))
+                    F.nullif(F.coalesce("least.doc_id", "doc_id"), F.lit(NO_ID)).alias("component_id"), "tag",
+                    F.coalesce(stays, F.lit(True)).alias("stays")))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document."""
-    return near_duplicates(read_documents(spark, folder)).drop("tag")
+    return near_duplicates(read_documents(spark, folder)).drop("tag", "stays")
