@@ -27,9 +27,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) that is not the smallest of its component.
 
-    Each round is written to the shared folder. The number of rounds grows with the logarithm of the
-    longest chain; nothing but two numbers a round reaches the driver."""
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct()
+    The links and each round are written to the shared folder. A round reads its edges several times, and
+    a link table that names other links each time it is computed would lose connections. The number of rounds
+    grows with the logarithm of the longest chain; nothing but two numbers a round reaches the driver."""
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("child"),
+                                                F.least("a", "b").alias("parent")).distinct(), "links")
     before = None
     while True:
         edges = stored(_small_star(_large_star(edges)), "components")
