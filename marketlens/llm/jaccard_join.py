@@ -1,7 +1,7 @@
 """Near duplicates: a join of documents on the Jaccard similarity of their word n-grams.
 
 A document is the set of its distinct 5-word shingles, and two documents link when they share at least
-80 % of the shingles of both. The join is size-aware and keeps every link:
+80 % of the shingles of both. The join is size-aware and exact:
 
 1. Shingle hashes are grouped by value; only shingles of several documents can be shared. A document
    with too few of those cannot link and leaves early. Equal sets go on as one.
@@ -12,7 +12,10 @@ A document is the set of its distinct 5-word shingles, and two documents link wh
 3. The sets that meet under a key are compared with the first of them. Sets that link to it are connected
    and need no comparison with each other; every other one is compared exactly with all that met there,
    in blocks, by scanning the inverted lists of a block.
-4. Connected components of the links give each document its component.
+   These links connect all that belongs together, but are not yet all links.
+4. Their connected components give each document its component.
+5. Linked sets are always in one component. All sets of a component are compared there, each pair once and
+   in blocks, and every document gets the number of documents that it links with. No pair is written out.
 """
 
 from __future__ import annotations
@@ -49,6 +52,7 @@ INFO, SHARED, OPEN = 0, 1, 2  # kinds of pages
 SETS = pa.schema([*[(name, pa.int64()) for name in ("row", "doc_id", "tag", "n", "sum_a", "sum_b")],
                   ("hashes", pa.list_(pa.int64()))])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+COUNTS = pa.schema([("row", pa.int64()), ("links", pa.int64())])
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -250,6 +254,21 @@ def _similar(shared, a, b):
     return shared * 100 >= (a + b - shared) * PERCENT
 
 
+def _inverted(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the ``held`` sets in order, and the set that each belongs to."""
+    every = np.concatenate(held)
+    order = np.argsort(every)
+    return every[order], np.repeat(np.arange(len(held)), [len(h) for h in held])[order]
+
+
+def _shared(lists: tuple[np.ndarray, np.ndarray], own: np.ndarray, held: int) -> np.ndarray:
+    """How many of the hashes ``own`` each of the ``held`` sets has."""
+    start, stop = (np.searchsorted(lists[0], own, side) for side in ("left", "right"))
+    long = stop - start
+    places = np.repeat(start - (np.cumsum(long) - long), long) + np.arange(long.sum())
+    return np.bincount(lists[1][places], minlength=held)
+
+
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of a block's sets with all sets of their group; those that connect nothing new are left out."""
     group, held, lists, parent = None, [], None, {}
@@ -272,14 +291,9 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if not held:  # no set was dealt to this block
                 continue
             if lists is None:
-                every = np.concatenate([h for _, _, h in held])
-                order = np.argsort(every)
-                lists = every[order], np.repeat(np.arange(len(held)), [len(h) for _, _, h in held])[order]
+                lists = _inverted([h for _, _, h in held])
                 rows, sizes = (np.array([x[k] for x in held]) for k in (0, 1))
-            start, stop = (np.searchsorted(lists[0], own, side) for side in ("left", "right"))
-            long = stop - start
-            places = np.repeat(start - (np.cumsum(long) - long), long) + np.arange(long.sum())
-            shared = np.bincount(lists[1][places], minlength=len(held))
+            shared = _shared(lists, own, len(held))
             for other in rows[_similar(shared, sizes, n) & (rows != row)].tolist():
                 if root(row) != root(other):
                     parent[root(row)] = root(other)
@@ -306,10 +320,61 @@ def links_between(sets: DataFrame) -> DataFrame:
     return stars.where("linked").select(F.col("pivot").alias("a"), F.col("row").alias("b")).unionByName(compared)
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set of two blocks, the number of documents that it links with in the other block."""
+    group, held, lists, rows, sizes, copies, links = None, [], None, None, None, None, None
+    for batch in batches:
+        counts = []
+        for root, one, other, probe, row, n, documents, hashes in zip(*(batch.column(c) for c in (
+                "root", "one", "other", "probe", "row", "n", "copies", "hashes"))):
+            row, n, documents, own = row.as_py(), n.as_py(), documents.as_py(), hashes.values.to_numpy()
+            if (root.as_py(), one.as_py(), other.as_py()) != group:
+                if lists is not None:
+                    counts += zip(rows.tolist(), links.tolist())
+                group, held, lists = (root.as_py(), one.as_py(), other.as_py()), [], None
+            if not probe.as_py():
+                held.append((row, n, documents, own))
+                continue
+            if not held:  # no set was dealt to the first block
+                continue
+            if lists is None:
+                lists = _inverted([h for *_, h in held])
+                rows, sizes, copies = (np.array([x[k] for x in held]) for k in (0, 1, 2))
+                links = np.zeros(len(held), np.int64)
+            linked = _similar(_shared(lists, own, len(held)), sizes, n)
+            if group[1] == group[2]:  # a block with itself: each pair once
+                linked &= rows < row
+            links[linked] += documents
+            counts.append((row, int(copies[linked].sum())))
+        if counts:
+            yield record_batch(counts, COUNTS)
+    if lists is not None:
+        yield record_batch(list(zip(rows.tolist(), links.tolist())), COUNTS)
+
+
+def link_counts(sets: DataFrame, linked: DataFrame, classes: DataFrame) -> DataFrame:
+    """(row, links): with how many documents of other sets each set in a component of several links."""
+    members = linked.select(F.col("node").alias("row"), "root").unionByName(
+        linked.select(F.col("root").alias("row"), "root").distinct())
+    blocks = linked.groupBy("root").agg(F.ceil((F.count(F.lit(1)) + 1) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "root").select("root", "row", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks"))).alias("met"), "blocks")
+    # A block meets each other one once; as the last meeting it meets itself from the second side.
+    met = F.when(F.col("met") == F.col("blocks"), F.col("own")).otherwise(F.col("met"))
+    tiles = dealt.select("root", "row", F.least("own", met).alias("one"), F.greatest("own", met).alias("other"),
+                         ((F.col("own") > met) | (F.col("met") == F.col("blocks"))).alias("probe"))
+    return (tiles.join(sets.select("row", "n", "hashes"), "row").join(classes.select("row", "copies"), "row")
+            .repartition("root", "one", "other").sortWithinPartitions("root", "one", "other", "probe")
+            .mapInArrow(_count_blocks, from_arrow_schema(COUNTS)).groupBy("row").agg(F.sum("links").alias("links")))
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
+                    count_links: bool = False) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id (the smallest id that links reach), tag, the
     ``xxhash64`` of the text, which tells rows of one id apart, and stays, true for the row of a component
-    with the smallest id, then tag.
+    with the smallest id, then tag. With ``count_links`` also links, the number of other rows that the row
+    links with.
 
     A null or empty text has no shingles, links with nothing and stays. Repeated rows link like copies, and
     those that repeat both id and text stay or go together. A null id counts as the largest. An empty table
@@ -318,18 +383,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     same = ["n", "sum_a", "sum_b"]
     classes = stored(sets.where("n > 0").groupBy(*same).agg(
         F.min("row").alias("row"), F.min(F.struct("doc_id", "tag")).alias("least"),
-        F.any_value("hashes").alias("hashes")), "sets")
-    linked = components(links_between(stored(candidate_sets(classes), "candidates")))
+        F.count(F.lit(1)).alias("copies"), F.any_value("hashes").alias("hashes")), "sets")
+    candidates = stored(candidate_sets(classes), "candidates")
+    linked = components(links_between(candidates))
     rooted = classes.join(linked, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row"))
     least = rooted.groupBy("root").agg(F.min("least").alias("least"))
-    named = stored(rooted.select(*same, "root").join(least, "root").drop("root"), "named")
+    links = []
+    if count_links:
+        rooted = rooted.join(link_counts(candidates, linked, classes), "row", "left").withColumn(
+            "links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        links = ["links"]
+    named = stored(rooted.select(*same, "root", *links).join(least, "root").drop("root"), "named")
     stays = F.struct("doc_id", "tag") == F.col("least")
     return (sets.join(named, same, "left")
             .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.nullif(F.coalesce("least.doc_id", "doc_id"), F.lit(NO_ID)).alias("component_id"), "tag",
-                    F.coalesce(stays, F.lit(True)).alias("stays")))
+                    F.coalesce(stays, F.lit(True)).alias("stays"),
+                    *(F.coalesce(c, F.lit(0)).alias(c) for c in links)))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate component of every document."""
-    return near_duplicates(read_documents(spark, folder)).drop("tag", "stays")
+    """The near-duplicate component of every document, and the number of documents that it links with."""
+    return near_duplicates(read_documents(spark, folder), count_links=True).drop("tag", "stays")

@@ -62,11 +62,16 @@ def test_exact_copies(docs, nothing):
     assert exact_dedup.find_copies(nothing).count() == 0
 
 
-def brute_components(rows):
+def shingle_sets(rows):
     sets = []
     for row in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), row[1] or ""))
         sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
+    return sets
+
+
+def brute_components(rows):
+    sets = shingle_sets(rows)
     root = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
@@ -90,6 +95,18 @@ def test_near_duplicates_in_small_blocks(docs, monkeypatch):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == brute_components(made_up_texts())
 
 
+@pytest.mark.parametrize("block", [3, 256])
+def test_every_link_counts(docs, nothing, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    rows = made_up_texts()
+    sets = shingle_sets(rows)
+    want = sorted((row[0], sum(100 * len(own & x) >= 80 * len(own | x) for x in sets) - 1 if own else 0)
+                  for row, own in zip(rows, sets))
+    found = jaccard_join.near_duplicates(docs, count_links=True).collect()
+    assert sorted((r.doc_id, r.links) for r in found) == want
+    assert jaccard_join.near_duplicates(nothing, count_links=True).count() == 0
+
+
 def library_ids(definition, text):
     return Tokenizer.from_str(definition).encode(text or "", add_special_tokens=False).ids
 
