@@ -159,17 +159,23 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_column: str = "vec_id",
                     wanted.append(points[a:b])
                 elif asked:
                     of, to = np.concatenate(asked), np.concatenate(wanted)
-                    rough = _unit(to) @ _unit(points[a:b]).T
-                    rough[of[:, None] == ids[None, a:b]] = -np.inf
-                    last = np.partition(rough, -min(k, b - a), axis=1)[:, -min(k, b - a)]
-                    q, v = np.nonzero((rough >= last[:, None] - 1e-9) & np.isfinite(rough))
-                    yield pa.RecordBatch.from_pydict({"query_id": of[q], "vec_id": ids[a:b][v],
-                                                      "score": cosines(to[q], points[a:b][v])})
+                    order = np.argsort(ids[a:b], kind="stable")
+                    here, there = ids[a:b][order], points[a:b][order]
+                    rough = _unit(to) @ _unit(there).T
+                    rough[of[:, None] == here] = -np.inf
+                    _, first, vectors = np.unique(here, return_index=True, return_counts=True)
+                    best = np.maximum.reduceat(rough, first, axis=1)  # of each id
+                    places = min(k, len(first))
+                    last = np.partition(best, -places, axis=1)[:, -places]
+                    least = np.repeat(np.maximum(best, last[:, None]), vectors, axis=1)
+                    q, v = np.nonzero((rough >= least - 1e-9) & np.isfinite(rough))
+                    yield pa.RecordBatch.from_pydict({"query_id": of[q], "vec_id": here[v],
+                                                      "score": cosines(to[q], there[v])})
 
     same = Window.partitionBy("v").orderBy("id")
-    filed = usable.withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= k + 1).drop("n")
+    filed = usable.withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= k + 1).select("id", "v").distinct()
     row = f"leaf long, query boolean, id long, v {kind}"
-    met = filed.mapInArrow(file, row).unionByName(usable.where(is_query).mapInArrow(ask, row))
+    met = filed.mapInArrow(file, row).unionByName(usable.where(is_query).distinct().mapInArrow(ask, row))
     pairs = (met.repartition("leaf").sortWithinPartitions("leaf", F.desc("query"))
              .mapInArrow(rank, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -107,3 +107,13 @@ def test_neighbours_agree_with_all_pairs(spark):
     few = nearest.nearest(table.where("vec_id < 3 or vec_id = 50"), F.col("id") % 50 == 0).collect()
     assert len(few) == 6
     assert nearest.nearest(table.limit(0), F.col("id") % 50 == 0).count() == 0
+
+
+def test_repeated_ids_leave_room_for_other_neighbours(spark):
+    angles = [(k, k / 10) for k in range(10)]
+    angles += [(1, 0.1)] * 5 + [(2, 0.11 + k / 1000) for k in range(6)]  # equal rows, and one id with several vectors
+    table = spark.createDataFrame([(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in angles],
+                                  "vec_id long, embedding array<double>")
+    found = sorted(nearest.nearest(table, F.col("id") == 0).collect(), key=lambda r: r.rank)
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+    assert abs(found[1].score - np.cos(0.11)) < 1e-12
