@@ -3,7 +3,7 @@
 The stages run one after the other; each is written as Parquet, and the next one reads that:
 
 1. ``language`` leaves out documents without letters and those in which noise (numbers, keys, symbols)
-   outweighs every known language by far,
+   outweighs every known language by far; without any labelled document only those without letters,
 2. ``exact_copies`` keeps one document of each group of equal texts,
 3. ``near_copies`` keeps one document of each group of near duplicates,
 4. ``packing`` cuts and packs the tokens of the rest into sequences.
@@ -18,15 +18,20 @@ from marketlens.llm.exact_dedup import find_copies
 from marketlens.llm.jaccard_join import near_duplicates
 from marketlens.llm.language_id import UNKNOWN, fit_languages, identify
 from marketlens.llm.packing import pack_documents
-from marketlens.llm.store import read_documents, stored
+from marketlens.llm.store import read_documents, stored, whole_text
 from marketlens.llm.word_tokens import read_definition
 
 LEAST_SHARE = 0.2  # of a document's text in its main language
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose main language makes up at least a fifth of the text."""
-    judged = identify(docs, fit_languages(docs))
+    """Documents whose main language makes up at least a fifth of the text.
+
+    Where no document is labelled, no language is known, and every document with a letter stays."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
+    judged = identify(docs, model)
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select("document.*")
 
 
