@@ -2,7 +2,8 @@
 
 A document is taken as a mixture of languages and noise. Expectation-maximisation estimates the share of
 each language from the likelihoods of the document's byte 4-grams; nested sets of the likeliest languages
-are fitted, and the set with the best likelihood after a penalty for each language is chosen.
+are fitted, and the set with the best likelihood after a penalty for each language is chosen. A document
+gets further languages for as long as they can improve that value.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from marketlens.llm.store import read_documents, slices, whole_text
 
 GRAMS = 4096  # hashed 4-gram classes
 UNKNOWN = "und"
-MOST_LANGUAGES = 3  # in one document
 STEPS = 12
 TRAINING_ROWS = 1_000_000
 
@@ -88,25 +88,30 @@ def infer_shares(counts: np.ndarray, model: LanguageModel) -> np.ndarray:
     """Shares of each language and of noise (last) in documents with the given 4-gram counts."""
     counts = counts.astype(np.float32)
     chances = model.chances.astype(np.float32)
-    total = np.maximum(counts.sum(1, keepdims=True), 1)
 
-    def maximise(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def maximise(counts: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        total = np.maximum(counts.sum(1, keepdims=True), 1)
         for _ in range(STEPS):
             shares = shares * ((counts / np.maximum(shares @ chances, 1e-30)) @ chances.T) / total
             shares = shares / np.maximum(shares.sum(1, keepdims=True), 1e-30)
         return shares, (counts * np.log(np.maximum(shares @ chances, 1e-30))).sum(1)
 
     known = len(model.languages)
-    every, _ = maximise(np.full((len(counts), known + 1), 1 / (known + 1), np.float32))
+    every, most = maximise(counts, np.full((len(counts), known + 1), 1 / (known + 1), np.float32))
     place = np.argsort(np.argsort(-every[:, :known], axis=1, kind="stable"), axis=1)  # 0: the largest share
-    best, best_value = every, np.full(len(counts), -np.inf)
-    for size in range(1, min(known, MOST_LANGUAGES) + 1):
-        chosen = np.column_stack([place < size, np.ones(len(counts), bool)])
-        shares, likelihood = maximise((chosen / chosen.sum(1, keepdims=True)).astype(np.float32))
-        value = likelihood - size * np.log(total[:, 0] + 1)
-        better = value > best_value
-        best = np.where(better[:, None], shares, best)
-        best_value = np.where(better, value, best_value)
+    penalty = np.log(np.maximum(counts.sum(1), 1) + 1)
+    best, best_value = every.copy(), np.full(len(counts), -np.inf)
+    open_ = np.arange(len(counts))
+    for size in range(1, known + 1):
+        chosen = np.column_stack([place[open_] < size, np.ones(len(open_), bool)])
+        shares, likelihood = maximise(counts[open_], (chosen / chosen.sum(1, keepdims=True)).astype(np.float32))
+        value = likelihood - size * penalty[open_]
+        better = value > best_value[open_]
+        best[open_[better]], best_value[open_[better]] = shares[better], value[better]
+        # No set is likelier than all languages together, so some documents cannot gain from a larger one.
+        open_ = open_[better | (most[open_] - (size + 1) * penalty[open_] > best_value[open_])]
+        if not len(open_):
+            break
     return best
 
 

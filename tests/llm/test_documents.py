@@ -167,6 +167,23 @@ def test_packing_has_no_gaps(docs, nothing, definition):
     assert packing.pack_documents(nothing, definition).count() == 0
 
 
+def test_a_document_can_mix_many_languages():
+    import numpy as np
+    import pyarrow as pa
+
+    draw = random.Random(8)
+    alphabets = ["abcde", "fghij", "klmno", "pqrst", "uvwxy"]  # one for each made-up language
+    texts = [" ".join("".join(draw.choices(letters, k=5)) for _ in range(400)) for letters in alphabets]
+    counts = language_id.gram_counts(pa.array(texts)) + 0.5
+    noise = np.ones((1, language_id.GRAMS))
+    chances = np.concatenate([counts, noise])
+    model = language_id.LanguageModel(alphabets, chances / chances.sum(1, keepdims=True))
+    shares = language_id.infer_shares(language_id.gram_counts(pa.array([" ".join(texts), texts[2]])), model)
+    assert (abs(shares[0, :-1] - 0.2) < 0.02).all()
+    assert shares[1, 2] > 0.95
+    assert (shares[1, [0, 1, 3, 4]] == 0).all()
+
+
 def test_languages_of_unseen_documents(spark, sf001, docs, nothing):
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     found = language_id.document_languages(spark, sf001).join(truth, "doc_id").where("held_out")
