@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.llm.components import components
-from marketlens.llm.store import read_documents, record_batch, slices, stored, whole_text
+from marketlens.llm.store import last_table_only, read_documents, record_batch, slices, stored, whole_text
 
 WORDS = 5
 PERCENT = 80
@@ -45,6 +45,7 @@ MARKER = 0xFFFF  # in the place of a document: others are known to hold the shin
 # Odd multipliers for the places of a shingle's words, and one for the length of shorter texts.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                    0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
+MIXERS = np.array([0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)  # odd, with evenly spread bits
 
 PAGES = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("kind", pa.int32()), ("hashes", pa.binary()),
                    ("owners", pa.binary())])
@@ -88,6 +89,21 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], owner[new]
 
 
+def fingerprints(hashes: np.ndarray, owner: np.ndarray, count: int) -> list[np.ndarray]:
+    """Two independent 64-bit sums over the shingles of each of ``count`` sets; equal sets have equal ones.
+
+    A shingle hash is linear in its words, so that texts with the same words in another order can have the same
+    total. Each hash is therefore scrambled before it is added."""
+    sums = []
+    for factor in MIXERS:
+        mixed = (hashes ^ (hashes >> np.uint64(32))) * factor
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * factor
+        total = np.zeros(count, np.uint64)
+        np.add.at(total, owner, mixed ^ (mixed >> np.uint64(32)))
+        sums.append(total.view(np.int64))
+    return sums
+
+
 def _planes(hashes: np.ndarray) -> bytes:
     """Sorted hashes byte by byte: the high bytes hardly change and compress well."""
     return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -131,10 +147,8 @@ def shared_shingles(docs: DataFrame, id_column: str, text: str) -> DataFrame:
             hashes, owner = shingle_hashes(batch.column("text"))
             row = batch.column("row").to_numpy()
             n = np.bincount(owner, minlength=len(row))
-            sums = [np.bincount(owner, (hashes >> np.uint64(k)) & np.uint64(0xFFFF), len(row)).astype(np.int64)
-                    for k in (0, 16, 32, 48)]
             info = np.column_stack([row, batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy(), n,
-                                    sums[0] + (sums[1] << 32), sums[2] + (sums[3] << 32)])
+                                    *fingerprints(hashes, owner, len(row))])
             out = [(int(chunk % 1024), int(chunk), INFO, info[row >> CHUNK == chunk].tobytes(), b"")
                    for chunk in np.unique(row >> CHUNK)]
             several = _several(hashes)
@@ -381,6 +395,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     gives no rows."""
     sets = shared_shingles(docs, id_column, text)
     same = ["n", "sum_a", "sum_b"]
+    with last_table_only(docs.sparkSession):
+        named = _named_classes(sets, same, count_links)
+    links = ["links"] if count_links else []
+    stays = F.struct("doc_id", "tag") == F.col("least")
+    return (sets.join(named, same, "left")
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
+                    F.nullif(F.coalesce("least.doc_id", "doc_id"), F.lit(NO_ID)).alias("component_id"), "tag",
+                    F.coalesce(stays, F.lit(True)).alias("stays"),
+                    *(F.coalesce(c, F.lit(0)).alias(c) for c in links)))
+
+
+def _named_classes(sets: DataFrame, same: list[str], count_links: bool) -> DataFrame:
+    """For each class of equal sets: least, the smallest (doc_id, tag) of its component, and links if asked for."""
     classes = stored(sets.where("n > 0").groupBy(*same).agg(
         F.min("row").alias("row"), F.min(F.struct("doc_id", "tag")).alias("least"),
         F.count(F.lit(1)).alias("copies"), F.any_value("hashes").alias("hashes")), "sets")
@@ -393,13 +420,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         rooted = rooted.join(link_counts(candidates, linked, classes), "row", "left").withColumn(
             "links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         links = ["links"]
-    named = stored(rooted.select(*same, "root", *links).join(least, "root").drop("root"), "named")
-    stays = F.struct("doc_id", "tag") == F.col("least")
-    return (sets.join(named, same, "left")
-            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.nullif(F.coalesce("least.doc_id", "doc_id"), F.lit(NO_ID)).alias("component_id"), "tag",
-                    F.coalesce(stays, F.lit(True)).alias("stays"),
-                    *(F.coalesce(c, F.lit(0)).alias(c) for c in links)))
+    return stored(rooted.select(*same, "root", *links).join(least, "root").drop("root"), "named")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 from marketlens.session import checkpoint_root
 
 
+_written: ContextVar[list[str] | None] = ContextVar("tables written in the open block", default=None)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path of its own below the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -26,9 +31,38 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     so a lost executor costs no recomputation of what came before."""
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def last_table_only(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Of the tables that ``stored`` writes in this block only the last stays; after an error none does.
+
+    The others are deleted at the end of the block, or earlier, whenever the function that it gives is called.
+    For blocks whose last table holds all that is read later."""
+    written, outer = [], _written.get()
+    before = _written.set(written)
+
+    def tidy(left: int = 1) -> None:
+        for path in written[:len(written) - left]:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            written.remove(path)
+
+    try:
+        yield tidy
+    except BaseException:
+        tidy(0)
+        raise
+    finally:
+        tidy()
+        _written.reset(before)
+        if outer is not None:
+            outer.extend(written)
+
+
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -95,6 +95,15 @@ def test_near_duplicates_in_small_blocks(docs, monkeypatch):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == brute_components(made_up_texts())
 
 
+def test_rearranged_texts_do_not_link(spark):
+    """All texts hold the same words and begin and end alike, so that their shingles add up alike."""
+    draw = random.Random(11)
+    ends, middle = WORDS[:5], WORDS[5:60]
+    rows = [(k, " ".join([*ends, *draw.sample(middle, len(middle)), *ends]), "s", 1) for k in range(400)]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, SCHEMA), count_links=True).collect()
+    assert all(r.component_id == r.doc_id and r.links == 0 for r in found) and len(found) == 400
+
+
 @pytest.mark.parametrize("block", [3, 256])
 def test_every_link_counts(docs, nothing, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
