@@ -18,7 +18,7 @@ from marketlens.llm.exact_dedup import find_copies
 from marketlens.llm.jaccard_join import near_duplicates
 from marketlens.llm.language_id import UNKNOWN, fit_languages, identify
 from marketlens.llm.packing import pack_documents
-from marketlens.llm.store import read_documents, stored, whole_text
+from marketlens.llm.store import last_table_only, read_documents, stored, whole_text
 from marketlens.llm.word_tokens import read_definition
 
 LEAST_SHARE = 0.2  # of a document's text in its main language
@@ -37,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the longest, of each group that differs in white space only."""
-    return find_copies(docs, keep_documents=True).where("kept").select("document.*")
+    with last_table_only(spark):
+        return stored(find_copies(docs, keep_documents=True).where("kept").select("document.*"), "longest-copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +46,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     A null id counts as the largest. Of different texts under one id only one stays. Rows that repeat both
     id and text count as one document and stay or go together."""
-    dropped = stored(near_duplicates(docs).where("not stays").select(
-        F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).distinct(), "near-copies")
+    with last_table_only(spark):
+        dropped = stored(near_duplicates(docs).where("not stays").select(
+            F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).distinct(), "near-copies")
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"])
                      & (F.xxhash64(docs["text"]) == dropped["_tag"]), "left_anti")
 
@@ -65,8 +67,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of ``folder``."""
+    """Apply all stages to the table ``documents`` of ``folder``. Of the tables written on the way the last stays."""
     docs = read_documents(spark, folder)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace("_", "-"))
+    with last_table_only(spark) as tidy:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, folder), name.replace("_", "-"))
+            tidy()
     return docs
