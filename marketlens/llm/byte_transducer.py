@@ -28,9 +28,9 @@ from marketlens.llm.store import read_documents, slices, whole_text
 
 # How the vocabulary's authors split texts before merging
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_ARCS = 500_000  # then the transducer is forgotten and made anew
+MOST_ARCS = 300_000  # then the transducer is forgotten and made anew
 BLOCK = 4096  # bytes of a piece after which the tokens that are certain are emitted
-MOST_PIECES = 400_000  # encoded pieces that a worker remembers
+MOST_PIECES = 250_000  # encoded pieces that a worker remembers
 TOKENS_AT_ONCE = 1 << 16
 
 LOW = 0xFFFFFFFF  # states and arcs are pairs of numbers, packed as high << 32 | low
@@ -196,39 +196,46 @@ def decode_stream(tokens: Iterable[bytes]) -> Iterator[str]:
     yield machine.decode(b"", final=True)
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: doc_id and ids, the token ids of the whole text as little-endian uint32.
+def decode_text(ids: bytes, labels: dict[int, bytes]) -> str:
+    """The text of packed ``ids``, read in blocks; ids without a label fail."""
+    known = array("I", ids)
+    blocks = (known[k:k + TOKENS_AT_ONCE] for k in range(0, len(known), TOKENS_AT_ONCE))
+    return "".join(decode_stream(b"".join(map(labels.__getitem__, block)) for block in blocks))
+
+
+def encode_texts(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """One row per input row: doc_id and ids, the token ids of the whole text as little-endian uint32. With ``decode``
+    also text, read back from the ids.
 
     A null or empty text has no ids. Strings of special tokens are ordinary text. Each row is encoded alone, so that
     repeated rows give repeated results and null ids stay."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    names = ["doc_id", "ids", *(["text"] if decode else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             if len(pieces) > MOST_PIECES:
                 pieces.clear()
             ids = [encode_text(text, pieces) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            columns = [batch.column("doc_id"), pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array([decode_text(x, pieces.transducer.labels) for x in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text).alias("text")).mapInArrow(
-        run, "doc_id long, ids binary")
+        run, "doc_id long, ids binary" + (", text string" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """The rows of ``encode_texts`` with their text: doc_id, ids, text. Ids that the vocabulary lacks fail."""
+    """The rows of ``encode_texts`` with their text: doc_id, ids, text."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = load_pieces(shared.value).transducer.labels
-
-        def decode(ids: bytes) -> str:
-            known = array("I", ids)
-            blocks = (known[k:k + TOKENS_AT_ONCE] for k in range(0, len(known), TOKENS_AT_ONCE))
-            return "".join(decode_stream(b"".join(map(labels.__getitem__, block)) for block in blocks))
-
-        for batch in slices(batches, "ids"):
-            texts = pa.array(map(decode, batch.column("ids").to_pylist()), pa.string())
+        for batch in slices(batches, "ids", 4 << 20):
+            texts = pa.array([decode_text(x, labels) for x in batch.column("ids").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
@@ -237,7 +244,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 def document_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = read_ranks("byte_bpe_50k.tiktoken")
-    decoded = decode_ids(encode_texts(read_documents(spark, folder), ranks), ranks)
+    decoded = encode_texts(read_documents(spark, folder), ranks, decode=True)
     return decoded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
