@@ -27,7 +27,7 @@ ALL_TRADE = "I"
 def _store(spark, df: DataFrame, name: str, source, output: str | None) -> DataFrame:
     from marketlens.session import stored_result_path
 
-    output = output or stored_result_path(spark, name, source)
+    output = output or stored_result_path(spark, name)
     df.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 

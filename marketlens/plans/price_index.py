@@ -63,7 +63,7 @@ def index_series_ingest(spark: SparkSession, source, output: str | None = None)
     """Write the monthly series table (replacing an earlier one) and return the stored table."""
     from marketlens.session import stored_result_path
 
-    output = output or stored_result_path(spark, "index_series", source)
+    output = output or stored_result_path(spark, "index_series")
     index_series(spark, source).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 

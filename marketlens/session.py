@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects on a cluster: adaptive execution (runtime
 # partition coalescing and skew-join splitting), scan and shuffle partitions of a size an
@@ -69,13 +69,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "marketlens", *parts)
 
 
-def stored_result_path(spark: SparkSession, name: str, source) -> str:
-    """Default location of a stored result of ``name`` computed from ``source``."""
-    import hashlib
+def stored_result_path(spark: SparkSession, name: str) -> str:
+    """A new location for a stored result of ``name``. Earlier results stay readable where they are."""
+    return work_path(spark, "tables", f"{name}-{uuid.uuid4().hex[:16]}")
 
-    from marketlens.sources.fs import canonical
 
-    folder = getattr(source, "folder", None) if not isinstance(source, str) else source
-    key = hashlib.sha1(canonical(folder).encode()).hexdigest()[:16] if folder else uuid.uuid4().hex[:16]
-    return work_path(spark, "tables", f"{name}-{key}")
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder: what reads it several times starts from the files, and a lost
+    executor does not send it back to the raw tables."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
