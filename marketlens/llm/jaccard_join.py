@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.llm.components import components
-from marketlens.llm.store import last_table_only, read_documents, record_batch, slices, stored, whole_text
+from marketlens.llm.store import last_table_only, read_documents, record_batch, release_shuffles, slices, stored, whole_text
 
 WORDS = 5
 PERCENT = 80
@@ -395,6 +395,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     gives no rows."""
     sets = shared_shingles(docs, id_column, text)
     same = ["n", "sum_a", "sum_b"]
+    release_shuffles(docs.sparkSession)
     with last_table_only(docs.sparkSession):
         named = _named_classes(sets, same, count_links)
     links = ["links"] if count_links else []
@@ -412,6 +413,7 @@ def _named_classes(sets: DataFrame, same: list[str], count_links: bool) -> DataF
         F.min("row").alias("row"), F.min(F.struct("doc_id", "tag")).alias("least"),
         F.count(F.lit(1)).alias("copies"), F.any_value("hashes").alias("hashes")), "sets")
     candidates = stored(candidate_sets(classes), "candidates")
+    release_shuffles(sets.sparkSession)
     linked = components(links_between(candidates))
     rooted = classes.join(linked, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row"))
     least = rooted.groupBy("root").agg(F.min("least").alias("least"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -36,6 +37,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It keeps them until the driver collects its garbage, which a driver with little to do puts off for half an hour."""
+    gc.collect()  # of Python first: its unused DataFrames hold on to those of the driver's JVM
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def last_table_only(spark: SparkSession) -> Iterator[Callable[[], None]]:
     """Of the tables that ``stored`` writes in this block only the last stays; after an error none does.
@@ -50,6 +59,7 @@ def last_table_only(spark: SparkSession) -> Iterator[Callable[[], None]]:
             folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
             written.remove(path)
+        release_shuffles(spark)
 
     try:
         yield tidy
