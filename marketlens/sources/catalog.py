@@ -18,12 +18,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one stored table with its fixed schema (no inference)."""
-    schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read one stored table with its fixed schema. A column that the table lacks fails, instead of reading as null."""
+    found, schema = spark.read.parquet(path), SCHEMAS.get(name)
+    if schema is None:
+        return found
+    if missing := [c for c in schema.fieldNames() if c not in found.columns]:
+        raise ValueError(f"table {name}: missing column {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:

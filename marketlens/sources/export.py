@@ -27,12 +27,15 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Quotes are doubled, and blanks at the ends of texts stay: they can tell two products apart.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(spark: SparkSession, df: DataFrame, folder: str) -> int:
     """Write ``df`` as CSV with a header into ``folder`` (replacing it); return the rows written."""
     data = csv_ready(df)
-    data.write.mode("overwrite").option("header", True).option("escape", '"').csv(folder)
-    return spark.read.schema(data.schema).option("header", True).option("multiLine", True).option(
-        "escape", '"').csv(folder).count()
+    data.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    return spark.read.schema(data.schema).options(multiLine=True, **CSV_OPTIONS).csv(folder).count()
 
 
 def export_results_csv(spark: SparkSession, source, output: str | None = None, names=None) -> DataFrame:
