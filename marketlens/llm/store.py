@@ -40,8 +40,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
-    It keeps them until the driver collects its garbage, which a driver with little to do puts off for half an hour."""
+    It keeps them until the driver collects its garbage, which a driver with little to do puts off for half an hour.
+    Spark's event queues hold on to the query that ended last, so a query without shuffles has to follow it first."""
     gc.collect()  # of Python first: its unused DataFrames hold on to those of the driver's JVM
+    spark.range(1).collect()
     spark.sparkContext._jvm.System.gc()
 
 
