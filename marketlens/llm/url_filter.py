@@ -83,11 +83,10 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
               .withColumn("short", _short(F.col("found"))))
     best = (hashed.join(prepared, "short").where(F.col("found") == F.col("digest"))
             .groupBy("host", "path")
-            .agg(F.max(F.struct(F.length("rule").alias("size"), "host_length", "rule", "rule_verdict")).alias("best")))
+            .agg(F.max(F.struct(F.length("rule").alias("size"), "host_length", "rule", "rule_verdict")).alias("best"))
+            .select("host", "path", "best.rule", F.col("best.rule_verdict").alias("verdict")))
     return (judged.drop("rule", "verdict").join(best, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"),
-                          "verdict": F.coalesce(F.col("best.rule_verdict"), F.lit(default))})
-            .drop("best"))
+            .withColumn("verdict", F.coalesce("verdict", F.lit(default))))
 
 
 def crawl_verdicts(spark: SparkSession, folder: str) -> DataFrame:

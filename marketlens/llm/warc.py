@@ -17,6 +17,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -41,24 +42,33 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def make_record(page_id: int, url: str, payload: bytes, refers_to: int | None) -> bytes:
-    """A WARC/1.1 record: the payload itself, or a revisit without a body."""
-    kind, body = ("response", payload) if refers_to is None else ("revisit", b"")
+def http_response(payload: bytes) -> bytes:
+    """The payload as the HTTP response that readers of archives expect in a response record.
+
+    The crawl keeps no status and no headers of a page, so the head only says what the payload is."""
+    return (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+            + payload)
+
+
+def make_record(page_id: int, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """A WARC/1.1 record of ``date`` (UTC, like 2024-05-01T12:00:00Z): the page, or a revisit without a block."""
+    kind, block = ("response", http_response(payload)) if refers_to is None else ("revisit", b"")
     one_line = " ".join((url or "").split())
-    fields = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Target-URI", one_line),
+    fields = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", date),
+              ("WARC-Target-URI", one_line), ("Content-Type", "application/http; msgtype=response"),
               ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"), ("X-Payload-Length", len(payload))]
     if refers_to is not None:
         fields += [("WARC-Refers-To", f"<urn:page:{refers_to}>"),
                    ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
-    head = "".join(f"{k}: {v}\r\n" for k, v in [*fields, ("Content-Length", len(body))])
-    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + body + b"\r\n\r\n"
+    head = "".join(f"{k}: {v}\r\n" for k, v in [*fields, ("Content-Length", len(block))])
+    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
 def parse_record(record: bytes) -> dict:
-    """Header fields and ``body`` of one record."""
+    """Header fields and ``body``, the payload, of one record."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields | {"body": rest[:int(fields["Content-Length"])]}
+    return fields | {"body": rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]}
 
 
 class BundleWriter:
@@ -111,11 +121,13 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes the page with the smallest id holds
     the payload and the others revisit it; smaller payloads are always stored. A null payload is
-    empty, a null URL an empty field; repeated rows of one page refer to their own page. The index
-    is written once and read back, so archives are not written again when it is used repeatedly.
+    empty, a null URL an empty field. Repeated rows of the page that holds a payload, and rows without
+    an id, are stored whole. All records carry the time at which the job began. The index is written
+    once and read back, so archives are not written again when it is used repeatedly.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    hashed = pages.withColumn("digest", F.sha1("payload"))
+    hashed = pages.withColumn("digest", F.sha2("payload", 256))
     first = (hashed.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
     marked = hashed.join(first.hint("merge"), "digest", "left").select(
@@ -137,7 +149,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                     system.create_dir(path)
                     name = f"pages-{uuid.uuid4().hex}.warc.zst"
                     bundle = BundleWriter(system.open_output_stream(f"{path}/{name}", compression=None))
-                record = make_record(page, url, payload, refers_to)
+                record = make_record(page, url, payload, refers_to, date)
                 waiting.append((page, bundle.add(record), len(record)))
                 if bundle.size >= FRAME_BYTES:
                     yield flush()

@@ -1,7 +1,9 @@
 """URL rules, archives, chats and vectors against plain Python versions. All rows are made up for the tests."""
 import hashlib
+from datetime import datetime
 
 import numpy as np
+import zstandard
 from pyspark.sql import functions as F
 
 from marketlens.llm import chat_format, nearest, store, url_filter, warc
@@ -61,6 +63,39 @@ def test_seek_table(tmp_path):
         assert warc.read_seek_table(file, path.stat().st_size) == frames
 
 
+def test_archives_are_readable_without_an_index(spark, tmp_path):
+    payloads = {k: b"<p>\r\n\r\nWARC/1.1\r\n%d" % (k % 7) * (k * 500) for k in range(1, 60)} | {90: b"same", 91: b"same"}
+    pages = spark.createDataFrame([(k, f"http://a.org/{k}", p) for k, p in payloads.items()],
+                                  "page_id long, url string, payload binary")
+    warc.write_archives(pages.repartition(3), str(tmp_path / "archives"))
+    found = {}
+    for path in (tmp_path / "archives").iterdir():
+        with open(path, "rb") as file:
+            for start, packed, size in warc.read_seek_table(file, path.stat().st_size):
+                file.seek(start)
+                frame = zstandard.ZstdDecompressor().decompress(file.read(packed))
+                assert len(frame) == size
+                while frame:
+                    version, _, head = frame.partition(b"\r\n\r\n")[0].decode().partition("\r\n")
+                    fields = dict(line.split(": ", 1) for line in head.split("\r\n"))
+                    end = frame.index(b"\r\n\r\n") + 4 + int(fields["Content-Length"])
+                    assert version == "WARC/1.1" and frame[end:end + 4] == b"\r\n\r\n"
+                    assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Type"} <= set(fields)
+                    datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+                    found[int(fields["WARC-Target-URI"].rsplit("/", 1)[1])] = warc.parse_record(frame[:end + 4])
+                    frame = frame[end + 4:]
+    assert set(found) == set(payloads)
+    assert found[91]["WARC-Type"] == "revisit" and found[91]["WARC-Refers-To"] == found[90]["WARC-Record-ID"]
+    assert all(found[k]["body"] == p for k, p in payloads.items() if k != 91)
+
+
+def test_url_columns_may_have_any_name(spark):
+    rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
+    urls = spark.createDataFrame([("http://a.org/", 1, "x", "y")], "url string, best int, found string, rule string")
+    assert url_filter.judge_urls(urls, rules).first().asDict() == {
+        "url": "http://a.org/", "best": 1, "found": "x", "host": "a.org", "path": "/", "rule": "org/", "verdict": "allow"}
+
+
 def test_chat_events_are_folded(spark):
     events = [(1, 0, 0, "message", "user", "Hi"), (1, 1, 1, "message", "assistant", "He"), (1, 1, 2, "delta", None, "llo"),
               (1, 0, 3, "edit", "user", "Hi there"), (1, 2, 4, "message", "user", "gone"),
