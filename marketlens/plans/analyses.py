@@ -46,6 +46,12 @@ STATISTICS_ANALYSES = {
     census.region_trade_split, census.region_trade_rankings,
 )
 
+SHOP_ANALYSES = _by_name(
+    basket.basket_clean_lines, basket.basket_top_products, basket.basket_sets, basket.basket_density,
+    basket.basket_itemsets, basket.basket_rules, basket.basket_rule_side_counts, basket.basket_top_rules,
+    basket.basket_recommendations,
+)
+
 DEFAULT_EXPORTS = ("cohort_retention", "rfm_scores", "clv_scores", "funnel_status", "basket_rules", "growth_monthly",
                    "churn_model_scores", "pareto_products", "pareto_categories", "pareto_sellers", "seller_ranking",
                    "delivery_facts", "delivery_by_state")
@@ -53,7 +59,7 @@ DEFAULT_EXPORTS = ("cohort_retention", "rfm_scores", "clv_scores", "funnel_statu
 
 def analysis(name: str):
     """The analysis function of a name."""
-    known = MARKETPLACE_ANALYSES | STATISTICS_ANALYSES | {"basket_rules": basket.basket_rules}
+    known = MARKETPLACE_ANALYSES | STATISTICS_ANALYSES | SHOP_ANALYSES
     if name not in known:
         raise KeyError(f"unknown analysis {name!r}")
     return known[name]

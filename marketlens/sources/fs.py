@@ -23,6 +23,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job has made itself."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):

@@ -9,7 +9,8 @@ depend on how responses are split into batches.
 Every batch writes a new state version ``state/batch=<id>`` from the previous complete
 version, and records the response ids it merged under ``processed/batch=<id>``. A replayed
 batch id recomputes the same version from the same predecessor, and responses already
-merged by earlier batches are skipped, so replays and restarts change nothing.
+merged by earlier batches are skipped, so replays and restarts change nothing. Of the versions
+that one run writes, the last two stay: the current one, and the one it can be made from again.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.plans.price_index import index_entries, series_rows
 from marketlens.sources import stat_payloads as sp
 from marketlens.sources.catalog import as_tables
-from marketlens.sources.fs import child_dirs, exists
+from marketlens.sources.fs import child_dirs, delete, exists
 from marketlens.streaming.common import current_run, job_folder, read_table_stream
 
 KEY = ["item_code", "area", "tab", "year", "month"]
@@ -73,7 +74,15 @@ def index_series_upsert(spark: SparkSession, source, folder: str | None = None,
     t = as_tables(spark, source)
     folder = current_run(spark, folder or job_folder(spark, "index-upsert", t), t.path("stat_payloads"))
     payloads = read_table_stream(spark, t, "stat_payloads", max_files_per_trigger)
-    query = (payloads.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, folder))
+    written: list[int] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, batch, batch_id, folder)
+        written.append(batch_id)
+        if len(written) > 2:
+            delete(spark, os.path.join(folder, "state", f"batch={written.pop(0)}"))
+
+    query = (payloads.writeStream.foreachBatch(merge)
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
     return current_series(spark, folder)

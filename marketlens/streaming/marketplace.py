@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import day_of, month_start, ratio
 from marketlens.plans.basket import clean_condition
+from marketlens.session import checkpointed
 from marketlens.sources.catalog import as_tables
 from marketlens.streaming.common import current_run, job_folder, read_table_stream
 
@@ -36,8 +37,8 @@ def orders_stream_revenue_monthly(spark: SparkSession, source, folder: str | Non
     t = as_tables(spark, source)
     folder = current_run(spark, folder or job_folder(spark, "orders-revenue-monthly", t), t.path("market_orders"))
     orders = read_table_stream(spark, t, "market_orders", max_files_per_trigger)
-    pays = t.order_payments.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").alias("s_pay"))
+    pays = checkpointed(t.order_payments.groupBy("order_id").agg(  # added up once, not for every batch
+        F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").alias("s_pay")))
     delivered = (orders.where(F.col("order_status") == "delivered")
                  .select("order_id", month_start("order_purchase_timestamp").alias("month")))
     agg = delivered.join(pays, "order_id").groupBy("month").agg(

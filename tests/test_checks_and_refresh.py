@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from marketlens.plans import basket, census, quality, refresh
-from marketlens.plans.analyses import STATISTICS_ANALYSES
+from marketlens.plans.analyses import SHOP_ANALYSES, STATISTICS_ANALYSES
 from marketlens.sources.catalog import Tables
 
 
@@ -60,6 +60,28 @@ def test_statistics_refresh_equals_the_single_analyses(spark, sf0001, tmp_path):
         assert stored.exceptAll(fresh).count() == 0
 
 
+def test_shop_refresh_equals_the_single_analyses(spark, sf0001, tmp_path, monkeypatch):
+    counted = []
+    count = basket.frequent_itemsets
+    monkeypatch.setattr(basket, "frequent_itemsets", lambda *a, **kw: counted.append(1) or count(*a, **kw))
+    first, second = (refresh.shop_refresh_run(spark, sf0001, str(tmp_path)).collect() for _ in range(2))
+    assert first == second and len(counted) == 2  # the item sets are counted once in each run
+    report = {r.result_name: r.rows_written for r in first}
+    assert list(report) == ["invoice_lines", *SHOP_ANALYSES]
+    assert report["invoice_lines"] == Tables(spark, sf0001).invoice_lines.count()
+    for name, analysis in SHOP_ANALYSES.items():
+        stored = spark.read.parquet(os.path.join(tmp_path, "results", name))
+        fresh = analysis(spark, sf0001)
+        assert report[name] == stored.count() == fresh.count()
+        assert stored.exceptAll(fresh).isEmpty()
+
+
+def test_shop_refresh_of_an_empty_export(spark, sf0001, tmp_path):
+    Tables(spark, sf0001).invoice_lines.limit(0).write.parquet(f"{tmp_path}/in/invoice_lines.parquet")
+    report = refresh.shop_refresh_run(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    assert [r.rows_written for r in report if r.result_name != "basket_density"] == [0] * 9
+
+
 def test_marketplace_refresh_fits_models_once(spark, sf0001, tmp_path, monkeypatch):
     from marketlens.plans import clv
 
