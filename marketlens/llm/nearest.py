@@ -24,7 +24,9 @@ TREES = 4
 SAMPLE = 20_000  # vectors that the trees are fitted on
 LEAF = 75  # vectors of the sample in a leaf
 SHARE = 0.25  # of all leaves that a query visits
-LEAST_LEAVES = 16
+LEAST_LEAVES = 24
+HELD = 100_000  # queries that a task holds at once
+BLOCK = 256  # queries that are compared with a batch of vectors at once
 
 
 @dataclass
@@ -114,6 +116,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_column: str = "vec_id",
     null, zero, of an unusual length, or hold null or non-finite components take no part. Repeated rows
     count once; of an id with several vectors the nearest counts. Of identical vectors only the k + 1
     smallest ids can be among the results, so only those are filed.
+
+    Where there are more than ``HELD`` queries, they are dealt to parts, and each leaf is ranked once for each part.
     """
     usable = usable_vectors(vectors, id_column, vector)
     total = usable.count()
@@ -125,6 +129,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_column: str = "vec_id",
     visits = max(LEAST_LEAVES, round(SHARE * TREES * 2 ** forest.depth))
     shared = usable.sparkSession.sparkContext.broadcast(forest)
     kind = usable.schema["v"].dataType.simpleString()
+    queries = usable.where(is_query).distinct()
+    parts = max(1, -(-queries.count() // HELD))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,39 +150,41 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_column: str = "vec_id",
                                                   batch.column("id").take(own), batch.column("v").take(own)],
                                                  names=["leaf", "query", "id", "v"])
 
+    def closest(of: np.ndarray, to: np.ndarray, here: np.ndarray, there: np.ndarray) -> pa.RecordBatch:
+        """The nearest of the vectors ``there``, whose ids ``here`` ascend, for each query (``of``, ``to``)."""
+        rough = _unit(to) @ _unit(there).T
+        rough[of[:, None] == here] = -np.inf
+        _, first, vectors = np.unique(here, return_index=True, return_counts=True)
+        best = np.maximum.reduceat(rough, first, axis=1)  # of each id
+        places = min(k, len(first))
+        last = np.partition(best, -places, axis=1)[:, -places]
+        least = np.repeat(np.maximum(best, last[:, None]), vectors, axis=1)
+        q, v = np.nonzero((rough >= least - 1e-9) & np.isfinite(rough))
+        return pa.RecordBatch.from_pydict({"query_id": of[q], "vec_id": here[v], "score": cosines(to[q], there[v])})
+
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, asked, wanted = None, [], []
+        place, asked = None, []
         for batch in batches:
-            leaves = batch.column("leaf").to_numpy()
-            queries = batch.column("query").to_numpy(zero_copy_only=False)
+            places = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("leaf", "part", "query")])
             ids, points = batch.column("id").to_numpy(), _matrix(batch.column("v"))
-            cuts = np.flatnonzero((np.diff(leaves) != 0) | (np.diff(queries.astype(int)) != 0)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(leaves)]):
-                if leaves[a] != leaf:
-                    leaf, asked, wanted = leaves[a], [], []
-                if queries[a]:
-                    asked.append(ids[a:b])
-                    wanted.append(points[a:b])
-                elif asked:
-                    of, to = np.concatenate(asked), np.concatenate(wanted)
-                    order = np.argsort(ids[a:b], kind="stable")
-                    here, there = ids[a:b][order], points[a:b][order]
-                    rough = _unit(to) @ _unit(there).T
-                    rough[of[:, None] == here] = -np.inf
-                    _, first, vectors = np.unique(here, return_index=True, return_counts=True)
-                    best = np.maximum.reduceat(rough, first, axis=1)  # of each id
-                    places = min(k, len(first))
-                    last = np.partition(best, -places, axis=1)[:, -places]
-                    least = np.repeat(np.maximum(best, last[:, None]), vectors, axis=1)
-                    q, v = np.nonzero((rough >= least - 1e-9) & np.isfinite(rough))
-                    yield pa.RecordBatch.from_pydict({"query_id": of[q], "vec_id": here[v],
-                                                      "score": cosines(to[q], there[v])})
+            cuts = np.flatnonzero((np.diff(places, axis=0) != 0).any(1)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(places)]):
+                if tuple(places[a, :2]) != place:
+                    place, asked = tuple(places[a, :2]), []
+                if places[a, 2]:
+                    asked += [(ids[x:min(b, x + BLOCK)], points[x:min(b, x + BLOCK)]) for x in range(a, b, BLOCK)]
+                    continue
+                order = a + np.argsort(ids[a:b], kind="stable")
+                for of, to in asked:
+                    yield closest(of, to, ids[order], points[order])
 
     same = Window.partitionBy("v").orderBy("id")
     filed = usable.withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= k + 1).select("id", "v").distinct()
     row = f"leaf long, query boolean, id long, v {kind}"
-    met = filed.mapInArrow(file, row).unionByName(usable.where(is_query).distinct().mapInArrow(ask, row))
-    pairs = (met.repartition("leaf").sortWithinPartitions("leaf", F.desc("query"))
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    met = filed.mapInArrow(file, row).withColumn("part", every_part).unionByName(
+        queries.mapInArrow(ask, row).withColumn("part", F.pmod(F.xxhash64("id", "v"), F.lit(parts)).cast("int")))
+    pairs = (met.repartition("leaf", "part").sortWithinPartitions("leaf", "part", F.desc("query"))
              .mapInArrow(rank, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -144,6 +144,16 @@ def test_neighbours_agree_with_all_pairs(spark):
     assert nearest.nearest(table.limit(0), F.col("id") % 50 == 0).count() == 0
 
 
+def test_queries_in_parts_and_blocks_give_the_same_neighbours(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(1500, 8))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, nearest.nearest(table, F.col("id") % 3 == 0).collect()))
+    monkeypatch.setattr(nearest, "HELD", 120)
+    monkeypatch.setattr(nearest, "BLOCK", 7)
+    parts = sorted(map(tuple, nearest.nearest(table, F.col("id") % 3 == 0).collect()))
+    assert len(whole) == 2500 and [r[:3] for r in parts] == [r[:3] for r in whole]
+
+
 def test_repeated_ids_leave_room_for_other_neighbours(spark):
     angles = [(k, k / 10) for k in range(10)]
     angles += [(1, 0.1)] * 5 + [(2, 0.11 + k / 1000) for k in range(6)]  # equal rows, and one id with several vectors
