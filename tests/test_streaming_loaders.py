@@ -94,6 +94,15 @@ def test_index_upsert_equals_ingest_in_any_split(spark, sf001, scratch):
         assert replay.exceptAll(got).count() == 0
 
 
+def test_index_upsert_keeps_two_versions(spark, sf0001, scratch):
+    data, job = os.path.join(scratch, "data"), os.path.join(scratch, "job")
+    split_table(sf0001, data, "stat_payloads", 4)
+    got = index_upsert.index_series_upsert(spark, data, folder=job, max_files_per_trigger=1)
+    assert len(os.listdir(os.path.join(job, "run-0", "state"))) == 2
+    want = price_index.index_series_ingest(spark, sf0001)
+    assert got.select(*want.columns).exceptAll(want).isEmpty() and got.count() == want.count()
+
+
 def test_loaders_and_missing_source(spark, sf001, scratch):
     out = os.path.join(scratch, "stored")
     sources = {n: table_path(sf001, n) for n in ("market_orders", "order_items")}
