@@ -2,6 +2,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import repurchase
 from tests.conftest import assert_same_rows
@@ -15,11 +16,12 @@ def test_curve_by_hand(spark):
               ("e", "Z", 9)]
     orders = spark.createDataFrame([(p, s, str(k), dt.datetime(2023, 1, 1 + d, k)) for k, (p, s, d) in enumerate(placed)],
                                    "person string, state string, order_id string, ordered_at timestamp_ntz")
-    waited = repurchase.waits(orders)
+    last = F.lit(dt.date(2023, 1, 10))
+    waited = repurchase.waits(orders, last)
     assert sorted(map(tuple, waited.collect())) == [("X", 2, True), ("Y", 3, False), ("Y", 5, True), ("Y", 9, False), ("Z", 0, False)]
     got = sorted(map(tuple, repurchase.curve(waited).collect()))
     assert got == [("X", 2, 1, 1, 0.0), ("Y", 5, 2, 1, 0.5), ("all", 2, 4, 1, 0.75), ("all", 5, 2, 1, 0.375)]
-    assert repurchase.curve(repurchase.waits(orders.limit(0))).count() == 0
+    assert repurchase.curve(repurchase.waits(orders.limit(0), last)).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
