@@ -8,12 +8,15 @@ reported row count is read back from what was written.
 
 from __future__ import annotations
 
+import copy
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.sources.catalog import as_tables
+
 
 def csv_ready(df: DataFrame) -> DataFrame:
     cols = []
@@ -39,12 +42,25 @@ def write_csv(spark: SparkSession, df: DataFrame, folder: str) -> int:
 
 
 def export_results_csv(spark: SparkSession, source, output: str | None = None, names=None) -> DataFrame:
-    """Write each named analysis result to ``output/<name>`` as CSV and report rows written."""
-    from marketlens.plans.analyses import DEFAULT_EXPORTS, analysis
-    from marketlens.session import work_path
+    """Write each named analysis result to ``output/<name>`` as CSV and report rows written.
+
+    A result whose rows a later one summarises is kept until the end, so that its tables are joined once."""
+    from marketlens.plans.analyses import DEFAULT_EXPORTS, ROWS_FROM, analysis
+    from marketlens.session import cached, work_path
 
     output = output or work_path(spark, "exports")
-    report = []
-    for name in names or DEFAULT_EXPORTS:
-        report.append((name, write_csv(spark, analysis(name)(spark, source), os.path.join(output, name))))
+    names = list(names or DEFAULT_EXPORTS)
+    tables = copy.copy(as_tables(spark, source))
+    tables.results = dict(tables.results)
+    report, kept = [], []
+    try:
+        for at, name in enumerate(names):
+            result = analysis(name)(spark, tables)
+            if name not in tables.results and name in map(ROWS_FROM.get, names[at + 1:]):
+                result = tables.results[name] = cached(result)
+                kept.append(result)
+            report.append((name, write_csv(spark, result, os.path.join(output, name))))
+    finally:
+        for result in kept:
+            result.unpersist()
     return spark.createDataFrame(report, "result_name string, rows_written bigint")

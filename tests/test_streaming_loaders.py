@@ -164,6 +164,24 @@ def test_csv_export_round_trip(spark, sf001, scratch):
         assert header.startswith(analysis(name)(spark, sf001).columns[0])
 
 
+def test_export_joins_the_delivery_tables_once(spark, sf001, scratch, monkeypatch):
+    plans, write = {}, export.write_csv
+
+    def noted(session, df, folder):
+        plans[os.path.basename(folder)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(session, df, folder)
+
+    monkeypatch.setattr(export, "write_csv", noted)
+    out = os.path.join(scratch, "deliveries")
+    export.export_results_csv(spark, sf001, out, ["delivery_facts", "delivery_by_state"])
+    assert "InMemoryTableScan" in plans["delivery_by_state"]
+    alone = os.path.join(scratch, "alone")
+    export.export_results_csv(spark, sf001, alone, ["delivery_by_state"])
+    assert "InMemoryTableScan" not in plans["delivery_by_state"]  # nothing stays in memory afterwards
+    both = [spark.read.options(**export.CSV_OPTIONS).csv(f"{folder}/delivery_by_state").collect() for folder in (out, alone)]
+    assert sorted(both[0]) == sorted(both[1]) and both[0]
+
+
 def test_preview_and_describe_table(spark, sf001):
     assert profile.table_preview(spark, sf001, "market_orders").count() == 3
     stats = {r.measure: r for r in profile.describe_table(spark, sf001, "order_payments").collect()}
