Price changes: compute the order lines once for the as-of join

Symptom: offer_price_changes joined order lines and orders twice, once for the lines and once for their earlier prices, and grouped the second copy in a shuffle of its own.
Evidence: the event log showed order_items scanned and shuffled by order twice, and 1.9 MB more for the grouping, in a job whose tables have a few MB.
Fix: the as-of join can take the earlier rows from the same table. Each line is computed once and placed both as a question and as an earlier price; of several at one moment the sort order puts the cheapest last, so no grouping is needed.
Effect: at 1 GB of input CPU 307 -> 248 s, shuffle 1.91 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1143 -> 679 s, shuffle 11.79 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.16 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 324 -> 252 s, shuffle 1.84 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -8,6 +8,8 @@ before a partition comes from the ends of the earlier ones, a table with two row
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,24 +18,36 @@ from marketlens.operators.ordering import ROW_BITS
 from marketlens.session import checkpoint_root
 
 
-def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
+def asof_join(left: DataFrame, right: DataFrame | None, keys: Sequence[str], left_time: str, right_time: str,
               values: Sequence[str], into: str = "previous", allow_equal: bool = False,
               partitions: int | None = None) -> DataFrame:
     """All rows of ``left`` with the struct ``into`` (time and ``values``) of the latest row of ``right`` that has equal
     ``keys`` and an earlier time, or with ``allow_equal`` no later one; null where there is none.
 
-    ``right`` has at most one row for each key and time. Null keys and times match nothing."""
+    Without ``right``, the earlier rows of ``left`` itself are meant, and ``left`` is computed once for both. Of several
+    rows for one key and time, the one with the least first value counts. Null keys and times match nothing."""
     checkpoint_root(left.sparkSession)
     names = [f"_key{i}" for i in range(len(keys))]
     renamed = [F.col(k).alias(n) for k, n in zip(keys, names)]
-    held = right.dropna(subset=[*keys, right_time]).select(
-        *renamed, F.col(right_time).alias("_time"), F.lit(not allow_equal).alias("_after"),
-        F.struct(F.col(right_time).alias("time"), *values).alias("_held"))
-    asks = left.select(*renamed, F.col(left_time).alias("_time"), F.lit(allow_equal).alias("_after"),
-                       F.struct("*").alias("_row"))
-    both = asks.unionByName(held, allowMissingColumns=True).withColumn("_tie", F.monotonically_increasing_id())
-
-    order = [*names, "_time", "_after", "_tie"]  # the tie spreads repeated rows
+    row, value = F.struct("*").alias("_row"), F.struct(F.col(right_time).alias("time"), *values).alias("_held")
+    if right is None:  # each row becomes one that asks and, if it can match, one that is held
+        complete = reduce(and_, [F.col(c).isNotNull() for c in [*keys, right_time]])
+        sides = F.when(complete, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+        asks = F.col("_asks")
+        both = left.select(*renamed, F.col(left_time).alias("_left"), F.col(right_time).alias("_right"), row, value,
+                           F.explode(sides).alias("_asks")).select(
+            *names, F.when(asks, F.col("_left")).otherwise(F.col("_right")).alias("_time"),
+            (asks == F.lit(allow_equal)).alias("_after"), F.when(asks, F.col("_row")).alias("_row"),
+            F.when(~asks, F.col("_held")).alias("_held"))
+    else:
+        held = right.dropna(subset=[*keys, right_time]).select(
+            *renamed, F.col(right_time).alias("_time"), F.lit(not allow_equal).alias("_after"), value)
+        both = left.select(*renamed, F.col(left_time).alias("_time"), F.lit(allow_equal).alias("_after"), row).unionByName(
+            held, allowMissingColumns=True)
+    both = both.withColumn("_tie", F.monotonically_increasing_id())
+
+    least_last = F.col("_held").getField(values[0]).desc_nulls_first()
+    order = [*names, "_time", "_after", least_last, "_tie"]  # the tie spreads repeated rows
     ranged = both.repartitionByRange(partitions, *order) if partitions else both.repartitionByRange(*order)
     placed = (ranged.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).drop("_tie", "_after")
               .checkpoint().withColumn("_part", F.shiftright("_at", ROW_BITS)).withColumn("_key", F.struct(*names)))

@@ -20,9 +20,7 @@ def offer_price_changes(spark: SparkSession, source) -> DataFrame:
     orders = t.market_orders.select("order_id", F.col("order_purchase_timestamp").alias("sold_at"))
     lines = t.order_items.join(orders, "order_id").select(
         "order_id", "order_item_id", "product_id", "seller_id", "sold_at", "price")
-    offer = ["product_id", "seller_id"]
-    sold = lines.groupBy(*offer, "sold_at").agg(F.min("price").alias("price"))
-    found = asof_join(lines, sold, offer, "sold_at", "sold_at", ["price"])
+    found = asof_join(lines, None, ["product_id", "seller_id"], "sold_at", "sold_at", ["price"])
     return found.select(*lines.columns, F.col("previous.price").alias("previous_price"),
                         F.col("previous.time").alias("previous_sold_at"),
                         pct(F.col("price") - F.col("previous.price"), "previous.price").alias("change_pct"))

@@ -35,6 +35,37 @@ def test_asof_join_equals_a_search(spark, partitions, allow_equal):
     assert got == {i: latest(k, t) for i, k, t in left}
 
 
+@pytest.mark.parametrize("allow_equal", [False, True])
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_asof_join_of_earlier_rows_of_the_same_table(spark, partitions, allow_equal):
+    """Of several rows at one moment the least value counts, and null only where there is no other."""
+    draw = random.Random(partitions)
+    keys = ["hot"] * 8 + ["a", "b", None]
+    rows = [(k, draw.choice(keys), draw.choice([None, *map(day, range(90))]), draw.choice([None, None, 1, 2, 3])) for k in range(400)]
+    frame = spark.createDataFrame(rows, "id int, k string, t timestamp_ntz, v int")
+    found = asof_join(frame, None, ["k"], "t", "t", ["v"], allow_equal=allow_equal, partitions=partitions)
+
+    def latest(key, time):
+        fits = [(t, v) for _, k, t, v in rows if None not in (k, t, time) and k == key and (t < time or allow_equal and t == time)]
+        last = max((t for t, _ in fits), default=None)
+        return last and (last, min((v for t, v in fits if t == last and v is not None), default=None))
+
+    got = {r.id: r.previous and tuple(r.previous) for r in found.collect()}
+    assert got == {i: latest(k, t) for i, k, t, _ in rows}
+
+
+def test_price_changes_read_the_order_lines_once(spark, sf001, monkeypatch):
+    plans, join = [], offers.asof_join
+
+    def noted(left, right, *args, **kw):
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in (left, right) if df)
+        return join(left, right, *args, **kw)
+
+    monkeypatch.setattr(offers, "asof_join", noted)
+    assert offers.offer_price_changes(spark, sf001).count() == spark.read.parquet(f"{sf001}/order_items.parquet").count()
+    assert sum("price" in plan for plan in plans) == 1
+
+
 def test_peak_overlap_by_hand(spark):
     """a: two hold on day 2, three on day 4; an interval that ends on day 4 is over by then."""
     rows = [("a", day(1), day(4)), ("a", day(2), day(9)), ("a", day(4), None), ("a", day(4), day(5)), ("b", day(7), day(8)),
